@@ -7,6 +7,8 @@ and deviation risks, the weighted composite, its category and the manual-review
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -97,6 +99,13 @@ def score_claim_rules(df: DataFrame, processing_time: Column | None = None) -> D
     })
 
 
-def score_claims(claims: DataFrame, processing_time: Column | None = None) -> DataFrame:
-    """Bucket features and claim scores, one row per (deduplicated) claim."""
-    return score_claim_rules(attach_claim_buckets(claims), processing_time).select(*SCORE_COLUMNS)
+def score_claims(
+    claims: DataFrame, processing_time: Column | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Bucket features and claim scores, one row per (deduplicated) claim.
+
+    ``keep`` names extra input columns to carry through.
+    """
+    keep = [c for c in keep if c not in SCORE_COLUMNS]
+    scored = score_claim_rules(attach_claim_buckets(claims), processing_time)
+    return scored.select(*SCORE_COLUMNS, *keep)

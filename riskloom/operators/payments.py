@@ -8,6 +8,8 @@ key costs one event shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -113,6 +115,10 @@ def score_payment_rules(df: DataFrame) -> DataFrame:
     return df.withColumns(decisions(F.col("composite_fraud_score")))
 
 
-def score_transactions(payments: DataFrame) -> DataFrame:
-    """Bucket features and fraud scores, one row per (deduplicated) payment."""
-    return score_payment_rules(attach_payment_buckets(payments)).select(*SCORE_COLUMNS)
+def score_transactions(payments: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Bucket features and fraud scores, one row per (deduplicated) payment.
+
+    ``keep`` names extra input columns to carry through.
+    """
+    keep = [c for c in keep if c not in SCORE_COLUMNS]
+    return score_payment_rules(attach_payment_buckets(payments)).select(*SCORE_COLUMNS, *keep)

@@ -7,6 +7,8 @@ device; the rules turn them into a composite anomaly score, an alert level and a
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -101,6 +103,10 @@ def score_device_rules(df: DataFrame) -> DataFrame:
     })
 
 
-def score_telemetry(readings: DataFrame) -> DataFrame:
-    """Bucket features and anomaly scores, one row per (deduplicated) reading."""
-    return score_device_rules(attach_device_buckets(readings)).select(*SCORE_COLUMNS)
+def score_telemetry(readings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Bucket features and anomaly scores, one row per (deduplicated) reading.
+
+    ``keep`` names extra input columns to carry through.
+    """
+    keep = [c for c in keep if c not in SCORE_COLUMNS]
+    return score_device_rules(attach_device_buckets(readings)).select(*SCORE_COLUMNS, *keep)

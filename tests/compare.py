@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import glob
+import datetime as dt
 import math
 import os
 
@@ -26,6 +27,8 @@ def _norm(v):
         return None if math.isnan(v) else v
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        v = dt.datetime(v.year, v.month, v.day)
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
         v = v.replace(tzinfo=None)
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
