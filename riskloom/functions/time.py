@@ -36,6 +36,22 @@ def bucket_end(start: Column, size: str | int) -> Column:
     return F.timestamp_micros(F.unix_micros(start) + F.lit(size_micros(size)))
 
 
+def utc_date(ts: Column) -> Column:
+    """Calendar date of ``ts`` in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
+
+
+def utc_hour(ts: Column) -> Column:
+    """Hour of day (0-23) of ``ts`` in UTC."""
+    return F.pmod(F.floor(F.unix_seconds(ts) / F.lit(3600)), F.lit(24)).cast("int")
+
+
+def utc_iso(ts: Column) -> Column:
+    """``ts`` as ISO-8601 UTC text with microseconds and a ``Z`` suffix."""
+    shifted = F.to_utc_timestamp(ts, F.current_timezone())
+    return F.date_format(shifted, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+
+
 def epoch_seconds(ts: Column) -> Column:
     """Whole epoch seconds (floor), like ``unix_timestamp``."""
     return F.unix_seconds(ts)
@@ -47,8 +63,8 @@ def seconds_between(later: Column, earlier: Column) -> Column:
 
 
 def day_of_week_monday0(ts: Column) -> Column:
-    """Monday = 0 ... Sunday = 6."""
-    return F.weekday(ts)
+    """Monday = 0 ... Sunday = 6, in UTC."""
+    return F.weekday(utc_date(ts))
 
 
 def is_night_hour(hour: Column) -> Column:
@@ -57,7 +73,8 @@ def is_night_hour(hour: Column) -> Column:
 
 
 def is_holiday(ts: Column) -> Column:
-    month, day = F.month(ts), F.dayofmonth(ts)
+    date = utc_date(ts)
+    month, day = F.month(date), F.dayofmonth(date)
     cond = None
     for m, d in HOLIDAYS:
         c = (month == m) & (day == d)

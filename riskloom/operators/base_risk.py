@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.rules import clamp_unit, flag, lookup, round_half_away
+from riskloom.functions.time import utc_hour
 from riskloom.operators.lookups import bounded_broadcast, with_watch_flag
 
 # Network quality penalty and criticality multiplier of the device rule.
@@ -21,7 +22,7 @@ CATEGORY_TERM = {"low": 0.0, "medium": 0.05, "high": 0.1}
 
 
 def _night(ts: Column) -> Column:
-    hour = F.hour(ts)
+    hour = utc_hour(ts)
     return (hour < 6) | (hour > 22)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.rules import ladder, weighted_sum
-from riskloom.functions.time import epoch_seconds, is_night_hour
+from riskloom.functions.time import day_of_week_monday0, epoch_seconds, is_night_hour, utc_hour
 from riskloom.operators import buckets
 
 # Category thresholds on the composite: high needs the maximum score.
@@ -70,7 +70,7 @@ def category(score: Column) -> Column:
 def score_claim_rules(df: DataFrame, processing_time: Column | None = None) -> DataFrame:
     """Apply the claim rules to rows that already carry their bucket features."""
     ts = F.col("event_timestamp")
-    hour = F.hour(ts)
+    hour = utc_hour(ts)
     df = df.withColumns({
         "claim_amount_zscore": zscore(
             F.col("claim_amount"), F.col("avg_claim_amount_24hr"), F.col("stddev_claim_amount_24hr")
@@ -79,7 +79,7 @@ def score_claim_rules(df: DataFrame, processing_time: Column | None = None) -> D
         "time_since_last_claim_hours": (
             epoch_seconds(ts) - epoch_seconds(F.col("last_claim_timestamp"))
         ) / F.lit(3600.0),
-        "is_weekend_claim": F.dayofweek(ts).isin(1, 7).cast("int"),
+        "is_weekend_claim": (day_of_week_monday0(ts) >= 5).cast("int"),
         "is_night_claim": is_night_hour(hour).cast("int"),
         "claim_velocity_risk": velocity_risk(F.col("claim_count_1hr"), F.col("claim_count_6hr")),
     })

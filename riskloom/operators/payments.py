@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.rules import ladder, weighted_sum
+from riskloom.functions.time import utc_hour
 from riskloom.operators import buckets
 
 # Decision thresholds on the composite fraud score.
@@ -60,7 +61,7 @@ def spike_risk(amount: Column, max_ref: Column, avg_ref: Column) -> Column:
 
 
 def time_pattern_risk(ts: Column) -> Column:
-    hour = F.hour(ts)
+    hour = utc_hour(ts)
     return (
         F.when(hour.between(2, 5), F.lit(0.8))
         .when(hour.between(22, 23), F.lit(0.4))

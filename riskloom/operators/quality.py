@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.time import day_of_week_monday0, is_holiday
+from riskloom.functions.time import day_of_week_monday0, is_holiday, utc_hour
 from riskloom.operators.lookups import bounded_broadcast, watch_values
 
 
@@ -94,7 +94,7 @@ def calendar_parts(events: DataFrame, id_col: str) -> DataFrame:
         F.col(id_col).alias("event_id"),
         "event_type",
         "event_timestamp",
-        F.hour(ts).cast("int").alias("hour_of_day"),
+        utc_hour(ts).alias("hour_of_day"),
         dow.cast("int").alias("day_of_week"),
         (dow >= 5).alias("is_weekend"),
         is_holiday(ts).alias("is_holiday"),

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.rules import ladder, weighted_sum
+from riskloom.functions.time import utc_date
 from riskloom.operators import buckets
 
 SCORE_COLUMNS = [
@@ -70,7 +71,7 @@ def score_device_rules(df: DataFrame) -> DataFrame:
             is_temp, F.coalesce(F.abs(F.col("temp_humidity_correlation_5min")), F.lit(1.0))
         ),
         "maintenance_overdue_days": F.datediff(
-            F.to_date(F.col("event_timestamp")), F.col("last_maintenance")
+            utc_date(F.col("event_timestamp")), F.col("last_maintenance")
         ),
     })
     df = df.withColumns({

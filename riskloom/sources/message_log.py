@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.time import utc_date, utc_iso
 from riskloom.operators.quality import reason_array
 from riskloom.sources import schemas
 
@@ -48,7 +49,8 @@ def parse_messages(envelopes: DataFrame) -> DataFrame:
     readable = F.col("_text").isNotNull() & raw.isNotNull() & raw[schemas.CORRUPT].isNull()
     ts_text = raw["timestamp"]
     event_ts = F.when(
-        readable & ts_text.rlike(ISO_TIME), F.try_to_timestamp(ts_text)
+        readable & ts_text.rlike(ISO_TIME),
+        F.try_to_timestamp(F.concat(F.regexp_replace(ts_text, "Z$", ""), F.lit("Z"))),
     )
     df = df.withColumns({
         "kafka_timestamp": F.col("timestamp"),
@@ -125,7 +127,7 @@ def encode_messages(df: DataFrame, topic: str, id_col: str) -> DataFrame:
     event time as ISO-8601 UTC text); NULL fields are written as JSON null.
     """
     body_cols = [c for c in df.columns if c not in ("event_timestamp", "kafka_timestamp")]
-    iso = F.date_format(F.col("event_timestamp"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+    iso = utc_iso(F.col("event_timestamp"))
     fallback = F.pmod(F.xxhash64(F.col("event_timestamp")), F.lit(1000)).cast("string")
     key_parts = [F.col(c) for c in ("user_id", "device_id") if c in df.columns] + [fallback]
     value = F.to_json(
@@ -154,7 +156,7 @@ def land_messages(parsed: DataFrame, out_dir: str, batch_id: int | str) -> None:
         "event_type", "event_timestamp", "entity_id", "user_id", "status", "reasons",
         "risk_number", "payload",
         F.when(rejected, F.lit("quarantine")).otherwise(F.col("route")).alias("route"),
-        F.to_date("event_timestamp").alias("event_date"),
+        utc_date(F.col("event_timestamp")).alias("event_date"),
         F.lit(str(batch_id)).alias("batch_id"),
     )
     (
