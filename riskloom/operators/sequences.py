@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.functions.time import bucket_start
+
 
 def previous_row(
     df: DataFrame,
@@ -70,3 +72,104 @@ def running_max_before(
     carried = per_block.select(*partition, "_blk", F.max("_bmax").over(wb).alias("_carry"))
     joined = inner.join(carried, [*partition, "_blk"], "left")
     return joined.withColumn(out, F.greatest("_in", "_carry")).drop("_blk", "_in", "_carry")
+
+
+def anomaly_runs(readings: DataFrame, block: Column | None = None) -> DataFrame:
+    """Per device, the run of consecutive anomalous readings ending at each reading.
+
+    Readings are ordered by (event time, telemetry id).  Each device's sequence is cut into
+    blocks (UTC days by default); within a block, row numbers and the latest normal row come
+    from bounded windows, and a per-block summary carries the row count, the latest normal
+    position and the latest run start across blocks, so a run may span any number of blocks.
+    """
+    df = readings.where(F.col("device_id").isNotNull()).select(
+        "telemetry_id", "device_id", "event_timestamp", "is_anomaly", "anomaly_type"
+    )
+    anomalous = F.coalesce(F.col("is_anomaly"), F.lit(False))
+    df = df.withColumn("_anom", anomalous)
+    order = ["event_timestamp", "telemetry_id"]
+    blk = block if block is not None else bucket_start(F.col("event_timestamp"), "24h")
+    df = previous_row(df, ["device_id"], order, blk, ["_anom"])
+    is_start = F.col("_anom") & ~F.coalesce(F.col("_prev._anom"), F.lit(False))
+    df = df.withColumns({
+        "_blk": blk,
+        "_start": F.when(is_start, F.struct(
+            F.col("event_timestamp").alias("ts"), F.col("anomaly_type").alias("type")
+        )),
+    })
+    w = Window.partitionBy("device_id", "_blk").orderBy(*order)
+    upto = w.rowsBetween(Window.unboundedPreceding, 0)
+    df = df.withColumn("_rn", F.row_number().over(w))
+    df = df.withColumns({
+        "_last_normal": F.max(F.when(~F.col("_anom"), F.col("_rn"))).over(upto),
+        "_run_start": F.last("_start", ignorenulls=True).over(upto),
+    })
+    summary = df.groupBy("device_id", "_blk").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.max(F.when(~F.col("_anom"), F.col("_rn"))).alias("_bnormal"),
+        F.max_by(F.col("_start"), F.when(F.col("_start").isNotNull(), F.col("_rn"))).alias("_bstart"),
+    )
+    before = Window.partitionBy("device_id").orderBy("_blk").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    summary = summary.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    summary = summary.select(
+        "device_id", "_blk", "_offset",
+        F.max(F.col("_offset") + F.col("_bnormal")).over(before).alias("_carry_normal"),
+        F.last("_bstart", ignorenulls=True).over(before).alias("_carry_start"),
+    )
+    df = df.join(summary, ["device_id", "_blk"], "left")
+    idx = F.col("_offset") + F.col("_rn")
+    last_normal = F.coalesce(
+        F.col("_offset") + F.col("_last_normal"), F.col("_carry_normal"), F.lit(0)
+    )
+    run_start = F.coalesce(F.col("_run_start"), F.col("_carry_start"))
+    anom = F.col("_anom")
+    return df.select(
+        "telemetry_id", "device_id", "event_timestamp", "is_anomaly",
+        F.when(anom, idx - last_normal).otherwise(F.lit(0)).cast("int").alias("run_length"),
+        F.when(anom, run_start["ts"]).alias("run_start"),
+        F.when(anom, run_start["type"]).alias("run_anomaly_type"),
+    )
+
+
+def user_sessions(claims: DataFrame, payments: DataFrame, gap: str = "30 minutes") -> DataFrame:
+    """Activity sessions per user, split where the next event is more than ``gap`` later.
+
+    ``session_window`` merges sessions map-side before the shuffle, so a busy user ships
+    partial sessions rather than raw events.
+    """
+    events = claims.select(
+        "user_id", "event_timestamp", "risk_score", F.lit(1).alias("_c"),
+        F.lit(None).cast("int").alias("_p"), F.lit(None).cast("double").alias("_amt"),
+    ).unionByName(payments.select(
+        "user_id", "event_timestamp", "risk_score", F.lit(None).cast("int").alias("_c"),
+        F.lit(1).alias("_p"), F.col("amount").alias("_amt"),
+    )).where(F.col("user_id").isNotNull())
+    agg = events.groupBy("user_id", F.session_window("event_timestamp", gap).alias("s")).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count("_c").alias("claims"),
+        F.count("_p").alias("payments"),
+        F.coalesce(F.sum("_amt"), F.lit(0.0)).alias("total_paid"),
+        F.max("risk_score").alias("max_risk_score"),
+    )
+    return agg.select(
+        "user_id", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"),
+        "events", "claims", "payments", "total_paid", "max_risk_score",
+    )
+
+
+def sliding_transaction_windows(payments: DataFrame, size: str = "1 hour",
+                                slide: str = "15 minutes") -> DataFrame:
+    """Per user, payments over windows of ``size`` starting every ``slide`` (epoch-aligned)."""
+    agg = payments.where(F.col("user_id").isNotNull()).groupBy(
+        "user_id", F.window("event_timestamp", size, slide).alias("w")
+    ).agg(
+        F.count(F.lit(1)).alias("transaction_count"),
+        F.sum("amount").alias("total_amount"),
+        F.count_distinct("merchant_name").alias("distinct_merchants"),
+    )
+    return agg.select(
+        "user_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+        "transaction_count", "total_amount", "distinct_merchants",
+    )
