@@ -192,3 +192,14 @@ SELECT * FROM j"""
 
 
 FEATURES_AS_OF_SQL = _features_as_of_sql()
+
+
+def fraud_model_training(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Train the fraud classifier on earlier payments and score every labelled payment."""
+    from riskloom.operators import fraud_model
+
+    scored = payment_rules.score_transactions(
+        tables.payments(spark, base_dir), keep=["is_fraud", "is_online"]
+    )
+    _, out, _ = fraud_model.train_and_score(scored)
+    return out
