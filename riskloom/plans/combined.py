@@ -9,7 +9,7 @@ from riskloom.operators import combined
 from riskloom.operators import payments as payment_rules
 from riskloom.operators import telemetry as device_rules
 from riskloom.plans.scoring import SCORE_CLAIMS_SQL, SCORE_TELEMETRY_SQL, SCORE_TRANSACTIONS_SQL
-from riskloom.plans.sql_fragments import READINGS_CTE
+from riskloom.plans.sql_fragments import PAYMENTS_CTE, READINGS_CTE
 from riskloom.sources import tables
 
 
@@ -104,10 +104,9 @@ SELECT user_id, day, count(c) AS claims, count(p) AS payments, max(cr) AS max_cl
 FROM u WHERE user_id IS NOT NULL GROUP BY ALL"""
 
 FRAUD_RULE_BACKTEST_SQL = f"""WITH st AS ({SCORE_TRANSACTIONS_SQL}),
-l AS (SELECT st.*, p.is_fraud FROM st JOIN (SELECT DISTINCT transaction_id, is_fraud FROM
-      (SELECT * FROM payment_events WHERE event_timestamp IS NOT NULL QUALIFY row_number() OVER
-       (PARTITION BY transaction_id ORDER BY kafka_timestamp, event_timestamp) = 1)) p
-      USING (transaction_id) WHERE p.is_fraud IS NOT NULL),
+{PAYMENTS_CTE},
+l AS (SELECT st.*, p.is_fraud FROM st JOIN payments p USING (transaction_id)
+      WHERE p.is_fraud IS NOT NULL),
 r AS (
   SELECT 'block' AS rule, coalesce(should_block_transaction, false) AS f, is_fraud FROM l
   UNION ALL SELECT 'auth', coalesce(requires_additional_auth, false), is_fraud FROM l

@@ -1,21 +1,28 @@
 """Shared DuckDB SQL fragments for the reference queries (one delivery per event id)."""
 
-CLAIMS_CTE = """claims AS (
-  SELECT * FROM claim_events WHERE event_timestamp IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY claim_id ORDER BY kafka_timestamp, event_timestamp) = 1
-)"""
+from riskloom.sources import schemas
 
-PAYMENTS_CTE = """payments AS (
-  SELECT * FROM payment_events WHERE event_timestamp IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY kafka_timestamp, event_timestamp) = 1
-)"""
 
-READINGS_CTE = """readings AS (
-  SELECT * FROM device_readings WHERE event_timestamp IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY telemetry_id ORDER BY kafka_timestamp, event_timestamp) = 1
+def _first_delivery(name: str, table: str, id_col: str, columns: list[str]) -> str:
+    nulls = " + ".join(f"({c} IS NULL)::INT" for c in columns if c != id_col)
+    return f"""{name} AS (
+  SELECT * FROM {table} WHERE event_timestamp IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY {id_col}
+    ORDER BY kafka_timestamp, {nulls}, event_timestamp) = 1
 )"""
 
 
+CLAIMS_CTE = _first_delivery(
+    "claims", "claim_events", "claim_id", [f.name for f in schemas.CLAIM.fields]
+)
+PAYMENTS_CTE = _first_delivery(
+    "payments", "payment_events", "transaction_id", [f.name for f in schemas.PAYMENT.fields]
+)
+READINGS_CTE = _first_delivery(
+    "readings", "device_readings", "telemetry_id", [f.name for f in schemas.READING.fields]
+)
+
+
 def bucket(col: str, seconds: int) -> str:
     """Epoch-aligned bucket start of ``col`` in DuckDB."""
     return f"to_timestamp((epoch_us({col}) // {seconds * 1_000_000}) * {seconds})"

@@ -29,14 +29,15 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def first_delivery(df: DataFrame, id_col: str, order_col: str = "kafka_timestamp") -> DataFrame:
     """One row per ``id_col``: the delivery with the earliest ``order_col``.
 
-    Rows with a NULL ``event_timestamp`` are dropped first.  Implemented as ``min_by`` over a
-    ``groupBy`` so the reduction is partial (map-side) before the shuffle; duplicate groups are
-    tiny, so no hot key can form on an event id.  Ties on the order column are broken by the
-    event time so the choice is deterministic.
+    Rows with a NULL ``event_timestamp`` are dropped first.  Among copies delivered at the same
+    time, the most complete one (fewest NULL fields) wins, then the earliest event time.
+    Implemented as ``min_by`` over a ``groupBy`` so the reduction is partial (map-side) before
+    the shuffle; duplicate groups are tiny, so no hot key can form on an event id.
     """
     cols = [c for c in df.columns if c != id_col]
     kept = df.where(F.col("event_timestamp").isNotNull())
-    order = F.struct(F.col(order_col), F.col("event_timestamp"))
+    nulls = sum((F.col(c).isNull().cast("int") for c in cols), F.lit(0))
+    order = F.struct(F.col(order_col), nulls, F.col("event_timestamp"))
     picked = kept.groupBy(id_col).agg(F.min_by(F.struct(*cols), order).alias("_row"))
     return picked.select(id_col, "_row.*").select(*df.columns)
 

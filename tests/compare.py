@@ -79,3 +79,27 @@ def assert_same(spark_df, con, sql: str, key: list[str], columns: list[str] | No
                 bad.append((k, c, a, b))
     assert not bad, f"{len(bad)} mismatches, first: {bad[:5]}"
     return len(got)
+
+
+def _round(v):
+    if isinstance(v, float):
+        return round(v, 9)
+    if isinstance(v, tuple):
+        return tuple(_round(x) for x in v)
+    return v
+
+
+def assert_same_multiset(spark_df, con, sql: str, columns: list[str] | None = None):
+    """Row multisets equal (for results without a unique key)."""
+    from collections import Counter
+
+    columns = columns or spark_df.columns
+    got = Counter(
+        tuple(_round(_norm(r[c])) for c in columns)
+        for r in (x.asDict() for x in spark_df.select(*columns).collect())
+    )
+    exp = Counter(
+        tuple(_round(_norm(r[c])) for c in columns) for r in con.sql(sql).df().to_dict("records")
+    )
+    assert got == exp, f"only spark: {list((got - exp).items())[:3]}, only oracle: {list((exp - got).items())[:3]}"
+    return sum(got.values())
