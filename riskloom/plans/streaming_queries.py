@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from riskloom.operators import feature_store
 from riskloom.session import new_run_dir
 from riskloom.sources import message_log, replay, tables
-from riskloom.streaming import incremental, jobs, windows
+from riskloom.streaming import incremental, jobs
 
 SLICES = 8
 AVAILABLE_NOW = {"availableNow": True}
@@ -174,32 +174,6 @@ def online_feature_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def streaming_transaction_windows(spark: SparkSession, base_dir: str) -> DataFrame:
-    run = new_run_dir(spark, "streaming_transaction_windows")
-    src = os.path.join(run, "source")
-    payments = tables.read_table(spark, base_dir, "payment_events")
-    replay.write_replay(payments, src, "kafka_timestamp", SLICES)
-    stream = spark.readStream.schema(payments.schema).option("maxFilesPerTrigger", 1).parquet(
-        os.path.join(src, "files")
-    )
-    out = os.path.join(run, "out")
-    _run(windows.start_transaction_windows(stream, out, AVAILABLE_NOW))
-    return spark.read.parquet(os.path.join(out, "table"))
-
-
-def streaming_device_windows(spark: SparkSession, base_dir: str) -> DataFrame:
-    run = new_run_dir(spark, "streaming_device_windows")
-    src = os.path.join(run, "source")
-    readings = tables.read_table(spark, base_dir, "device_readings")
-    replay.write_replay(readings, src, "kafka_timestamp", SLICES)
-    stream = spark.readStream.schema(readings.schema).option("maxFilesPerTrigger", 1).parquet(
-        os.path.join(src, "files")
-    )
-    out = os.path.join(run, "out")
-    _run(windows.start_device_windows(stream, out, AVAILABLE_NOW))
-    return spark.read.parquet(os.path.join(out, "table"))
-
-
 def feature_table_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the payment feature table from an early load, then merge the late batch twice.
 

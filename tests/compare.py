@@ -103,3 +103,13 @@ def assert_same_multiset(spark_df, con, sql: str, columns: list[str] | None = No
     )
     assert got == exp, f"only spark: {list((got - exp).items())[:3]}, only oracle: {list((exp - got).items())[:3]}"
     return sum(got.values())
+
+
+def assert_frames_close(got_df, exp_df, key: list[str], rel: float = 1e-9):
+    """Two Spark results equal by key, doubles within a relative tolerance."""
+    columns = exp_df.columns
+    g = {tuple(_norm(r[k]) for k in key): r for r in (x.asDict() for x in got_df.select(*columns).collect())}
+    e = {tuple(_norm(r[k]) for k in key): r for r in (x.asDict() for x in exp_df.collect())}
+    assert set(g) == set(e), f"keys differ: {list(set(g) ^ set(e))[:3]}"
+    bad = [(k, c) for k in g for c in columns if not _close(_norm(g[k][c]), _norm(e[k][c]), rel=rel)]
+    assert not bad, bad[:5]
