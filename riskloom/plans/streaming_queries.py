@@ -18,7 +18,7 @@ from riskloom.session import new_run_dir
 from riskloom.sources import message_log, replay, tables
 from riskloom.streaming import incremental, jobs
 
-SLICES = 8
+SLICES = 4
 AVAILABLE_NOW = {"availableNow": True}
 
 
