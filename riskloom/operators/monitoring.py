@@ -116,12 +116,16 @@ def hourly_kpis(parsed: DataFrame) -> DataFrame:
         F.count_if(F.col("risk_number") > HIGH_RISK).alias("high_risk_events"),
         F.count_distinct("user_id").alias("active_users"),
     )
-    prev = agg.select(
-        (F.col("hour_start") + F.expr("INTERVAL 1 HOUR")).alias("hour_start"),
-        F.col("scores_processed").alias("_ps"), F.col("high_risk_events").alias("_ph"),
-        F.col("active_users").alias("_pu"),
-    )
-    j = agg.join(prev, "hour_start", "left")
+    # The hourly table has one row per hour with events, so an ordered window over it is
+    # bounded by the time span; the previous row only counts when it is the hour just before.
+    w = Window.orderBy("hour_start")
+    is_prev = F.lag("hour_start").over(w) == F.col("hour_start") - F.expr("INTERVAL 1 HOUR")
+    j = agg.withColumns({
+        f"_p{c}": F.when(is_prev, F.lag(c).over(w))
+        for c in ("scores_processed", "high_risk_events", "active_users")
+    }).withColumnsRenamed({
+        "_pscores_processed": "_ps", "_phigh_risk_events": "_ph", "_pactive_users": "_pu",
+    })
 
     def change(cur, prv):
         return F.when(F.col(prv) != 0, F.lit(100.0) * (F.col(cur) - F.col(prv)) / F.col(prv))

@@ -33,21 +33,25 @@ def parse_messages(envelopes: DataFrame) -> DataFrame:
 
     Adds ``kafka_timestamp``, ``readable``, ``event_type``, ``event_timestamp``, ``entity_id``,
     ``route`` (claim, payment, reading or NULL), ``reasons`` (sorted distinct codes),
-    ``status`` (valid or rejected), ``user_id`` (as given), ``risk_number`` (the risk score when it is a JSON number)
-    and ``payload`` (typed fields of all domains).
+    ``status`` (valid or rejected), ``user_id`` (as given), ``risk_number`` (the risk score
+    when it is a JSON number) and ``payload`` (typed fields of all domains).
     """
     text = F.when(F.is_valid_utf8(F.col("value")), F.decode(F.col("value"), "UTF-8"))
     df = envelopes.withColumn("_text", text)
     df = df.withColumns({
-        "_raw": F.from_json(
-            F.col("_text"), schemas.PRESENCE,
-            {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT},
-        ),
-        "payload": F.from_json(F.col("_text"), schemas.PAYLOAD, {"mode": "PERMISSIVE"}),
+        "_keys": F.json_object_keys(F.col("_text")),
+        "_raw": F.from_json(F.col("_text"), schemas.PRESENCE),
+        "payload": F.from_json(F.col("_text"), schemas.PAYLOAD),
     })
     raw, pay = F.col("_raw"), F.col("payload")
-    readable = F.col("_text").isNotNull() & raw.isNotNull() & raw[schemas.CORRUPT].isNull()
-    ts_text = raw["timestamp"]
+    # json_object_keys is NULL unless the text is one well-formed JSON object.
+    readable = F.col("_keys").isNotNull() & raw.isNotNull()
+
+    def given(field: str) -> Column:
+        """The field's JSON value as text; NULL when absent or JSON null."""
+        return raw[field] if field in schemas.PRESENCE_FIELDS else pay[field].cast("string")
+
+    ts_text = pay["timestamp"]
     event_ts = F.when(
         readable & ts_text.rlike(ISO_TIME),
         F.try_to_timestamp(F.concat(F.regexp_replace(ts_text, "Z$", ""), F.lit("Z"))),
@@ -55,7 +59,7 @@ def parse_messages(envelopes: DataFrame) -> DataFrame:
     df = df.withColumns({
         "kafka_timestamp": F.col("timestamp"),
         "readable": readable,
-        "event_type": F.when(readable, raw["event_type"]),
+        "event_type": F.when(readable, pay["event_type"]),
         "event_timestamp": event_ts,
     })
     et = F.col("event_type")
@@ -66,7 +70,7 @@ def parse_messages(envelopes: DataFrame) -> DataFrame:
     for event_type, fields in schemas.REQUIRED.items():
         absent = None
         for f in fields:
-            a = raw[f].isNull()
+            a = given(f).isNull()
             absent = a if absent is None else absent | a
         missing = missing | ((et == F.lit(event_type)) & absent)
     risk = pay["risk_score"]
@@ -86,17 +90,17 @@ def parse_messages(envelopes: DataFrame) -> DataFrame:
     reasons = F.when(~readable, F.array(F.lit("unparseable"))).otherwise(reason_array(checks))
     df = df.withColumns({
         "route": route,
-        "user_id": F.when(readable, raw["user_id"]),
+        "user_id": F.when(readable, pay["user_id"]),
         "entity_id": F.when(readable, F.when(
-            et == F.lit("iot_telemetry"), raw["device_id"]
-        ).otherwise(raw["user_id"])),
+            et == F.lit("iot_telemetry"), pay["device_id"]
+        ).otherwise(pay["user_id"])),
         "reasons": reasons,
         "risk_number": F.when(_is_json_number(risk), risk),
     })
     df = df.withColumn(
         "status", F.when(F.size("reasons") == 0, F.lit("valid")).otherwise(F.lit("rejected"))
     )
-    return df.drop("_text", "_raw")
+    return df.drop("_text", "_raw", "_keys")
 
 
 STATUS_COLUMNS = [

@@ -86,16 +86,11 @@ def _payload_fields() -> list[T.StructField]:
 
 PAYLOAD = T.StructType(_payload_fields())
 
-# Fields whose presence is checked, read as raw text so that absent, null and wrongly typed
-# values can be told apart; a JSON value of any kind fits a string field.
-PRESENCE_FIELDS = [
-    "timestamp", "event_type", "risk_score", "user_id", "device_id", "claim_id", "claim_type",
-    "claim_amount", "transaction_id", "amount", "telemetry_id", "device_type", "sensor_readings",
-]
-CORRUPT = "_corrupt_record"
-PRESENCE = T.StructType(
-    [T.StructField(n, S) for n in PRESENCE_FIELDS] + [T.StructField(CORRUPT, S)]
-)
+# Typed fields whose JSON value may be present but of the wrong type, read again as raw text
+# so that absent or null values can be told apart from wrongly typed ones.  String fields of
+# ``PAYLOAD`` already accept any JSON value, so their NULL means absent or null.
+PRESENCE_FIELDS = ["claim_amount", "amount", "sensor_readings"]
+PRESENCE = T.StructType([T.StructField(n, S) for n in PRESENCE_FIELDS])
 
 # Required fields per routed event type.
 REQUIRED = {
