@@ -1,6 +1,6 @@
 """Shared DuckDB SQL fragments for the reference queries (one delivery per event id)."""
 
-from riskloom.sources import schemas
+from riskloom.sources.tables import COLUMNS
 
 
 def _first_delivery(name: str, table: str, id_col: str, columns: list[str]) -> str:
@@ -12,14 +12,12 @@ def _first_delivery(name: str, table: str, id_col: str, columns: list[str]) -> s
 )"""
 
 
-CLAIMS_CTE = _first_delivery(
-    "claims", "claim_events", "claim_id", [f.name for f in schemas.CLAIM.fields]
-)
+CLAIMS_CTE = _first_delivery("claims", "claim_events", "claim_id", COLUMNS["claim_events"])
 PAYMENTS_CTE = _first_delivery(
-    "payments", "payment_events", "transaction_id", [f.name for f in schemas.PAYMENT.fields]
+    "payments", "payment_events", "transaction_id", COLUMNS["payment_events"]
 )
 READINGS_CTE = _first_delivery(
-    "readings", "device_readings", "telemetry_id", [f.name for f in schemas.READING.fields]
+    "readings", "device_readings", "telemetry_id", COLUMNS["device_readings"]
 )
 
 

@@ -17,6 +17,26 @@ EVENT_ID = {
     "device_readings": "telemetry_id",
 }
 
+# Columns the operators read from each typed table.  Projecting to them before the per-id
+# deduplication lets the Parquet scan skip the rest (free text, producer stamps), and gives
+# every branch of a plan the same deduplicated input, so its shuffle is shared.
+COLUMNS = {
+    "claim_events": [
+        "claim_id", "user_id", "event_type", "event_timestamp", "claim_type", "claim_amount",
+        "location", "risk_score", "kafka_timestamp",
+    ],
+    "payment_events": [
+        "transaction_id", "user_id", "event_type", "event_timestamp", "amount", "category",
+        "merchant_name", "location", "is_online", "is_fraud", "risk_score", "kafka_timestamp",
+    ],
+    "device_readings": [
+        "telemetry_id", "device_id", "event_type", "event_timestamp", "device_type",
+        "criticality", "risk_score", "battery_level", "network_quality", "operating_hours",
+        "maintenance_due", "is_faulty", "sensor_readings", "is_anomaly", "anomaly_type",
+        "packet_loss", "latency_ms", "last_maintenance", "kafka_timestamp",
+    ],
+}
+
 
 def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
@@ -42,16 +62,21 @@ def first_delivery(df: DataFrame, id_col: str, order_col: str = "kafka_timestamp
     return picked.select(id_col, "_row.*").select(*df.columns)
 
 
+def unique_events(df: DataFrame, table: str) -> DataFrame:
+    """The operator columns of a typed event table, one row per event id."""
+    return first_delivery(df.select(*COLUMNS[table]), EVENT_ID[table])
+
+
 def claims(spark: SparkSession, base_dir: str) -> DataFrame:
     """Deduplicated claims with a known event time."""
-    return first_delivery(read_table(spark, base_dir, "claim_events"), "claim_id")
+    return unique_events(read_table(spark, base_dir, "claim_events"), "claim_events")
 
 
 def payments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Deduplicated card payments with a known event time."""
-    return first_delivery(read_table(spark, base_dir, "payment_events"), "transaction_id")
+    return unique_events(read_table(spark, base_dir, "payment_events"), "payment_events")
 
 
 def readings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Deduplicated device readings with a known event time."""
-    return first_delivery(read_table(spark, base_dir, "device_readings"), "telemetry_id")
+    return unique_events(read_table(spark, base_dir, "device_readings"), "device_readings")

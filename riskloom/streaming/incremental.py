@@ -21,9 +21,10 @@ from riskloom.operators import claims as claim_rules
 from riskloom.operators import payments as payment_rules
 from riskloom.operators import telemetry as device_rules
 from riskloom.sources import message_log, schemas
-from riskloom.sources.tables import first_delivery
+from riskloom.sources.tables import unique_events
 
 EVENT_ID = {"claim": "claim_id", "payment": "transaction_id", "reading": "telemetry_id"}
+TABLE = {"claim": "claim_events", "payment": "payment_events", "reading": "device_readings"}
 # Days spanned by the coarsest bucket of each domain's features.
 SPAN_DAYS = {"claim": 1, "payment": 7, "reading": 1}
 EPOCH = dt.date(1970, 1, 1)
@@ -73,7 +74,7 @@ def landed_rows(spark: SparkSession, landing_dir: str, dates: list[dt.date],
 def score_domain(rows: DataFrame, domain: str, keep: list[str] | None = None) -> DataFrame:
     """Deduplicate by event id (earliest delivery) and score with the domain's scorecard."""
     keep = keep or []
-    unique = first_delivery(rows, EVENT_ID[domain])
+    unique = unique_events(rows, TABLE[domain])
     if domain == "claim":
         return claim_rules.score_claims(unique, keep=keep)
     if domain == "payment":
