@@ -30,19 +30,26 @@ def previous_row(
 
     ``block`` must be non-decreasing along ``order`` within a partition; ``order`` must be a
     total order (ties would make the predecessor ambiguous).  NULL for a sequence's first row.
+    The block summary is read off the same (partition, block) window, so the input is
+    shuffled once and both uses share that exchange.
     """
     fields = list(dict.fromkeys([*order, *carry]))
     rec = F.struct(*[F.col(c) for c in fields])
-    keyed = df.withColumn("_blk", block)
     w = Window.partitionBy(*partition, "_blk").orderBy(*[F.col(c) for c in order])
-    inner = keyed.withColumn(out, F.lag(rec).over(w))
-    last = keyed.groupBy(*partition, "_blk").agg(
-        F.max_by(rec, F.struct(*[F.col(c) for c in order])).alias("_last")
-    )
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    inner = df.withColumn("_blk", block).withColumns({
+        out: F.lag(rec).over(w),
+        "_first": F.row_number().over(w) == 1,
+        "_last": F.last(rec).over(whole),
+    })
     wb = Window.partitionBy(*partition).orderBy("_blk")
-    carried = last.select(*partition, "_blk", F.lag("_last").over(wb).alias("_carry"))
+    carried = inner.where("_first").select(
+        *partition, "_blk", F.lag("_last").over(wb).alias("_carry")
+    )
     joined = inner.join(carried, [*partition, "_blk"], "left")
-    return joined.withColumn(out, F.coalesce(F.col(out), F.col("_carry"))).drop("_blk", "_carry")
+    return joined.withColumn(out, F.coalesce(F.col(out), F.col("_carry"))).drop(
+        "_blk", "_carry", "_first", "_last"
+    )
 
 
 def running_max_before(
@@ -56,22 +63,26 @@ def running_max_before(
     """Add ``out``: the maximum of ``value`` over all earlier rows in ``order`` (NULL if none).
 
     Earlier rows of the same block come from a bounded window; earlier blocks contribute the
-    running maximum of their per-block maxima.
+    running maximum of their per-block maxima, read off the same window partitioning.
     """
-    keyed = df.withColumn("_blk", block)
-    w = (
-        Window.partitionBy(*partition, "_blk")
-        .orderBy(*[F.col(c) for c in order])
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    inner = keyed.withColumn("_in", F.max(value).over(w))
-    per_block = keyed.groupBy(*partition, "_blk").agg(F.max(value).alias("_bmax"))
+    w = Window.partitionBy(*partition, "_blk").orderBy(*[F.col(c) for c in order])
+    inner = df.withColumn("_blk", block).withColumns({
+        "_in": F.max(value).over(w.rowsBetween(Window.unboundedPreceding, -1)),
+        "_bmax": F.max(value).over(
+            w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        ),
+        "_first": F.row_number().over(w) == 1,
+    })
     wb = Window.partitionBy(*partition).orderBy("_blk").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    carried = per_block.select(*partition, "_blk", F.max("_bmax").over(wb).alias("_carry"))
+    carried = inner.where("_first").select(
+        *partition, "_blk", F.max("_bmax").over(wb).alias("_carry")
+    )
     joined = inner.join(carried, [*partition, "_blk"], "left")
-    return joined.withColumn(out, F.greatest("_in", "_carry")).drop("_blk", "_in", "_carry")
+    return joined.withColumn(out, F.greatest("_in", "_carry")).drop(
+        "_blk", "_in", "_bmax", "_first", "_carry"
+    )
 
 
 def anomaly_runs(readings: DataFrame, block: Column | None = None) -> DataFrame:
