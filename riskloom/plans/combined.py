@@ -127,3 +127,22 @@ SELECT d.device_id, d.device_type, d.criticality, coalesce(a.readings, 0) AS rea
   1.0 - 0.5 * (datediff('day', d.last_maintenance, CAST(a.last_reading_at AS DATE)) / 365.0)
     - 0.3 * (d.operating_hours / 50000.0) AS health
 FROM devices d LEFT JOIN a USING (device_id)"""
+
+
+def merchant_risk_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    scored = payment_rules.score_transactions(tables.payments(spark, base_dir), keep=["is_fraud"])
+    return combined.merchant_risk_profile(scored, tables.read_table(spark, base_dir, "watchlist"))
+
+
+MERCHANT_RISK_PROFILE_SQL = f"""WITH st AS ({SCORE_TRANSACTIONS_SQL}),
+{PAYMENTS_CTE},
+j AS (SELECT st.*, p.is_fraud,
+  to_timestamp((epoch_us(st.event_timestamp) // 604800000000) * 604800) AS window_start
+  FROM st JOIN payments p USING (transaction_id) WHERE st.merchant_name IS NOT NULL)
+SELECT merchant_name, window_start, window_start + INTERVAL 7 DAY AS window_end,
+  count(*) AS payments, count(is_fraud) AS labelled, avg(is_fraud::DOUBLE) AS fraud_rate,
+  avg(composite_fraud_score) AS avg_composite_fraud_score,
+  count(*) FILTER (WHERE should_block_transaction) AS blocked,
+  count(*) FILTER (WHERE requires_additional_auth) AS challenged,
+  merchant_name IN (SELECT value FROM watchlist WHERE list_name = 'merchant') AS watchlisted
+FROM j GROUP BY merchant_name, window_start"""

@@ -97,3 +97,19 @@ def test_encode_keys(spark):
             message_log.encode_messages(df, "iot-telemetry", "telemetry_id").collect()}
     assert keys["t2"] == "u2" and keys["t3"] == "d3"
     assert 0 <= int(keys["t1"]) <= 999
+
+
+def test_landing_same_batch_twice_adds_nothing(spark):
+    import tempfile
+
+    parsed = message_log.parse_messages(
+        message_log.distinct_messages(tables.read_table(spark, data_dir("sf0.001"), "event_log"))
+    )
+    out = tempfile.mkdtemp(prefix="land-")
+    message_log.land_messages(parsed, out, batch_id=5)
+    first = message_log.read_landed(spark, out).count()
+    message_log.land_messages(parsed, out, batch_id=5)
+    assert message_log.read_landed(spark, out).count() == first == parsed.count()
+    quarantined = message_log.read_landed(spark, out, route="quarantine")
+    assert quarantined.where(F.col("status") != "rejected").count() == 0
+    assert quarantined.where(F.size("reasons") == 0).count() == 0
