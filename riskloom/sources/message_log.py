@@ -152,6 +152,8 @@ def land_messages(parsed: DataFrame, out_dir: str, batch_id: int | str) -> None:
     Valid messages land under ``route=claim|payment|reading`` with their typed payload;
     rejected ones under ``route=quarantine`` with their raw value and reasons.  Partitions are
     overwritten dynamically, so rewriting the same batch id replaces rather than appends.
+    Rows are rebalanced on the partition columns first, so each folder gets a few files and
+    AQE splits an oversized date.
     """
     rejected = F.col("status") == F.lit("rejected")
     df = parsed.select(
@@ -164,7 +166,8 @@ def land_messages(parsed: DataFrame, out_dir: str, batch_id: int | str) -> None:
         F.lit(str(batch_id)).alias("batch_id"),
     )
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", "route", "event_date")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("route", "event_date", "batch_id")
         .parquet(out_dir)

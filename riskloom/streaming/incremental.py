@@ -37,6 +37,7 @@ def land_typed(df: DataFrame, landing_dir: str, batch_id: int | str) -> None:
             "event_date": utc_date(F.col("event_timestamp")),
             "batch_id": F.lit(str(batch_id)),
         })
+        .hint("rebalance", "event_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("event_date", "batch_id")
@@ -85,7 +86,8 @@ def score_domain(rows: DataFrame, domain: str, keep: list[str] | None = None) ->
 def overwrite_dates(df: DataFrame, table_dir: str) -> None:
     """Replace the ``event_date`` partitions present in ``df``; other dates stay untouched."""
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", "event_date")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("event_date")
         .parquet(table_dir)
