@@ -27,6 +27,7 @@ def _claim(**over):
 
 
 def test_reason_codes(spark):
+    # Made-up messages for the test; several are deliberately truncated or corrupted.
     values = [
         _claim(),
         _claim(timestamp="2024-12-10T11:59:00Z"),
