@@ -144,28 +144,79 @@ def anomaly_runs(readings: DataFrame, block: Column | None = None) -> DataFrame:
     )
 
 
-def user_sessions(claims: DataFrame, payments: DataFrame, gap: str = "30 minutes") -> DataFrame:
-    """Activity sessions per user, split where the next event is more than ``gap`` later.
+def fill_forward(
+    df: DataFrame,
+    partition: Sequence[str],
+    order: Sequence[str],
+    block: Column,
+    value: str,
+    out: str,
+) -> DataFrame:
+    """Add ``out``: the latest non-NULL ``value`` at or before each row in ``order``.
+
+    Within a block a bounded window carries it forward; a block without one takes the latest
+    value of the earlier blocks from their per-block summaries.
+    """
+    w = Window.partitionBy(*partition, "_blk").orderBy(*[F.col(c) for c in order])
+    inner = df.withColumn("_blk", block).withColumns({
+        "_in": F.last(value, ignorenulls=True).over(
+            w.rowsBetween(Window.unboundedPreceding, 0)
+        ),
+        "_blast": F.last(value, ignorenulls=True).over(
+            w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        ),
+        "_first": F.row_number().over(w) == 1,
+    })
+    wb = Window.partitionBy(*partition).orderBy("_blk").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    carried = inner.where("_first").select(
+        *partition, "_blk", F.last("_blast", ignorenulls=True).over(wb).alias("_carry")
+    )
+    joined = inner.join(carried, [*partition, "_blk"], "left")
+    return joined.withColumn(out, F.coalesce(F.col("_in"), F.col("_carry"))).drop(
+        "_blk", "_in", "_blast", "_first", "_carry"
+    )
 
-    ``session_window`` merges sessions map-side before the shuffle, so a busy user ships
-    partial sessions rather than raw events.
+
+def user_sessions(claims: DataFrame, payments: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Activity sessions per user, split where the next event is more than the gap later.
+
+    A session starts at an event whose predecessor is more than ``gap_minutes`` earlier (or
+    absent); every event then takes the latest start at or before it.  Both steps walk each
+    user's events in UTC-day blocks, so no window partition holds more than one user-day, and
+    the sessions themselves come from a ``groupBy`` reduced map-side.
     """
     events = claims.select(
-        "user_id", "event_timestamp", "risk_score", F.lit(1).alias("_c"),
-        F.lit(None).cast("int").alias("_p"), F.lit(None).cast("double").alias("_amt"),
+        "user_id", "event_timestamp", "risk_score", F.lit(1).alias("_src"),
+        F.col("claim_id").alias("_id"), F.lit(None).cast("double").alias("_amt"),
     ).unionByName(payments.select(
-        "user_id", "event_timestamp", "risk_score", F.lit(None).cast("int").alias("_c"),
-        F.lit(1).alias("_p"), F.col("amount").alias("_amt"),
+        "user_id", "event_timestamp", "risk_score", F.lit(2).alias("_src"),
+        F.col("transaction_id").alias("_id"), F.col("amount").alias("_amt"),
     )).where(F.col("user_id").isNotNull())
-    agg = events.groupBy("user_id", F.session_window("event_timestamp", gap).alias("s")).agg(
+    order = ["event_timestamp", "_src", "_id"]
+    day = bucket_start(F.col("event_timestamp"), "24h")
+    with_prev = previous_row(events, ["user_id"], order, day, [])
+    gap = F.unix_micros("event_timestamp") - F.unix_micros(F.col("_prev.event_timestamp"))
+    starts = with_prev.withColumn(
+        "_start",
+        F.when(
+            F.col("_prev").isNull() | (gap > F.lit(gap_minutes * 60 * 1_000_000)),
+            F.col("event_timestamp"),
+        ),
+    ).drop("_prev")
+    tagged = fill_forward(starts, ["user_id"], order, day, "_start", "session_start")
+    agg = tagged.groupBy("user_id", "session_start").agg(
         F.count(F.lit(1)).alias("events"),
-        F.count("_c").alias("claims"),
-        F.count("_p").alias("payments"),
+        F.count_if(F.col("_src") == 1).alias("claims"),
+        F.count_if(F.col("_src") == 2).alias("payments"),
         F.coalesce(F.sum("_amt"), F.lit(0.0)).alias("total_paid"),
         F.max("risk_score").alias("max_risk_score"),
+        F.max("event_timestamp").alias("_last"),
     )
     return agg.select(
-        "user_id", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"),
+        "user_id", "session_start",
+        (F.col("_last") + F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")).alias("session_end"),
         "events", "claims", "payments", "total_paid", "max_risk_score",
     )
 

@@ -70,3 +70,40 @@ def test_previous_row_and_running_max(spark):
         exp[o] = best
         best = vals[o] if best is None else max(best, vals[o])
     assert rm == exp
+
+
+def test_fill_forward_across_empty_blocks(spark):
+    rows = [("p", i, float(i) if i in (3, 40, 41) else None) for i in range(60)]
+    df = spark.createDataFrame(rows, "part string, pos long, v double")
+    got = {r.pos: r.f for r in sequences.fill_forward(
+        df, ["part"], ["pos"], F.floor(F.col("pos") / F.lit(7)), "v", "f").collect()}
+    exp, last = {}, None
+    for _, pos, v in rows:
+        last = v if v is not None else last
+        exp[pos] = last
+    assert got == exp
+
+
+def test_sessions_split_only_beyond_the_gap(spark):
+    t0 = dt.datetime(2024, 12, 10, 23, 0)
+    claims = spark.createDataFrame(
+        [("c1", "u1", t0, 0.2), ("c2", "u1", t0 + dt.timedelta(minutes=30), 0.9)],
+        "claim_id string, user_id string, event_timestamp timestamp, risk_score double",
+    )
+    # Crosses midnight (a block boundary) inside one session, then a 31-minute gap.
+    payments = spark.createDataFrame(
+        [("p1", "u1", t0 + dt.timedelta(minutes=55), 0.1, 10.0),
+         ("p2", "u1", t0 + dt.timedelta(minutes=86), 0.3, 5.0),
+         ("p3", "u2", t0, 0.4, None)],
+        "transaction_id string, user_id string, event_timestamp timestamp, risk_score double,"
+        " amount double",
+    )
+    got = {(r.user_id, r.session_start): (r.events, r.claims, r.payments, r.total_paid,
+                                          r.max_risk_score, r.session_end)
+           for r in sequences.user_sessions(claims, payments).collect()}
+    assert got == {
+        ("u1", t0): (3, 2, 1, 10.0, 0.9, t0 + dt.timedelta(minutes=85)),
+        ("u1", t0 + dt.timedelta(minutes=86)): (1, 0, 1, 5.0, 0.3,
+                                                 t0 + dt.timedelta(minutes=116)),
+        ("u2", t0): (1, 0, 1, 0.0, 0.4, t0 + dt.timedelta(minutes=30)),
+    }
