@@ -91,9 +91,56 @@ def trailing_claim_features(claims: DataFrame) -> DataFrame:
     ).withColumn("risk_category", claim_rules.category(F.col("composite_risk_score")))
 
 
+def prior_week(payments: DataFrame) -> DataFrame:
+    """``transaction_id, prior_max_7d, prior_avg_7d`` over ``[t - 7 days, t)`` of the user.
+
+    The week is cut into three parts so that no window spans more than three user-days:
+    earlier rows of the payment's own UTC day and the tail of the day a week before (both from
+    a window over the day plus a copy of that earlier day), and the six whole days between
+    (from a daily summary walked per user, bounded by the number of active days).
+    """
+    day_us = size_micros("24h")
+    df = payments.where(F.col("user_id").isNotNull()).select(
+        "transaction_id", "user_id", TS, "amount"
+    )
+    start = bucket_start(F.col(TS), "24h")
+    own = df.withColumns({"_part": start, "_ctx": F.lit(False)})
+    back = df.withColumns({
+        "_part": F.timestamp_micros(F.unix_micros(start) + F.lit(7 * day_us)),
+        "_ctx": F.lit(True),
+    })
+    rows = own.unionByName(back).withColumn("_us", F.unix_micros(F.col(TS)))
+    w = Window.partitionBy("user_id", "_part").orderBy("_us").rangeBetween(-7 * day_us, -1)
+    amt = F.col("amount")
+    edges = rows.select(
+        "transaction_id", "user_id", "_part", "_ctx",
+        F.max(amt).over(w).alias("_emax"),
+        F.sum(amt).over(w).alias("_esum"),
+        F.count(amt).over(w).alias("_en"),
+    ).where(~F.col("_ctx"))
+    daily = df.groupBy("user_id", start.alias("_day")).agg(
+        F.max(amt).alias("_dmax"), F.sum(amt).alias("_dsum"), F.count(amt).alias("_dn")
+    ).withColumn("_dnum", F.floor(F.unix_seconds("_day") / F.lit(86400)))
+    wd = Window.partitionBy("user_id").orderBy("_dnum").rangeBetween(-6, -1)
+    six = daily.select(
+        "user_id", F.col("_day").alias("_part"),
+        F.max("_dmax").over(wd).alias("_mmax"),
+        F.sum("_dsum").over(wd).alias("_msum"),
+        F.sum("_dn").over(wd).alias("_mn"),
+    )
+    j = edges.join(six, ["user_id", "_part"], "left")
+    n = F.coalesce(F.col("_en"), F.lit(0)) + F.coalesce(F.col("_mn"), F.lit(0))
+    total = F.coalesce(F.col("_esum"), F.lit(0.0)) + F.coalesce(F.col("_msum"), F.lit(0.0))
+    return j.select(
+        "transaction_id",
+        F.greatest("_emax", "_mmax").alias("prior_max_7d"),
+        F.when(n > 0, total / n).alias("prior_avg_7d"),
+    )
+
+
 def trailing_transaction_features(payments: DataFrame) -> DataFrame:
     amount = F.col("amount")
-    users = windowed(payments, "user_id", "7d", {
+    users = windowed(payments, "user_id", "24h", {
         "count_1h": F.count(F.lit(1)).over(trailing("user_id", "1h")),
         "count_24h": F.count(F.lit(1)).over(trailing("user_id", "24h")),
         "avg_24h": F.avg(amount).over(trailing("user_id", "24h")),
@@ -101,8 +148,6 @@ def trailing_transaction_features(payments: DataFrame) -> DataFrame:
         "locations_24h": F.size(F.collect_set("location").over(trailing("user_id", "24h"))).cast(
             "bigint"
         ),
-        "prior_max_7d": F.max(amount).over(prior("user_id", "7d")),
-        "prior_avg_7d": F.avg(amount).over(prior("user_id", "7d")),
     }, "transaction_id")
     merchants = windowed(payments, "merchant_name", "24h", {
         "merchant_count_24h": F.count(F.lit(1)).over(trailing("merchant_name", "24h")),
@@ -111,6 +156,7 @@ def trailing_transaction_features(payments: DataFrame) -> DataFrame:
         payments.where(F.col("user_id").isNotNull())
         .select("transaction_id", "user_id", TS, "amount", "risk_score")
         .join(users, "transaction_id")
+        .join(prior_week(payments), "transaction_id")
         .join(merchants, "transaction_id", "left")
     )
     score = payment_rules.composite(
