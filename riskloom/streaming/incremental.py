@@ -53,6 +53,17 @@ def touched_dates(df: DataFrame) -> list[dt.date]:
     return sorted(r["d"] for r in rows)
 
 
+def touched_dates_by_route(parsed: DataFrame, routes: list[str]) -> dict[str, list[dt.date]]:
+    """UTC event dates of the valid messages of each route, in one small collected result."""
+    rows = (
+        parsed.where((F.col("status") == F.lit("valid")) & F.col("route").isin(routes))
+        .groupBy("route")
+        .agg(F.collect_set(utc_date(F.col("event_timestamp"))).alias("dates"))
+        .collect()
+    )
+    return {r["route"]: sorted(r["dates"]) for r in rows if r["dates"]}
+
+
 def expand_dates(dates: Iterable[dt.date], domain: str) -> list[dt.date]:
     """All days of the coarsest buckets holding ``dates`` (7-day buckets start on Thursday)."""
     span = SPAN_DAYS[domain]

@@ -93,12 +93,10 @@ class RescoringJob:
         batch = batch.persist()
         try:
             touched: dict[str, list[dt.date]] = {}
-            for d in self.domains:
+            for d, dates in incremental.touched_dates_by_route(batch, self.domains).items():
                 typed = incremental.valid_typed(batch, d)
-                dates = incremental.touched_dates(typed)
-                if dates:
-                    incremental.land_typed(typed, self.landing(d), batch_id)
-                    touched[d] = incremental.expand_dates(dates, d)
+                incremental.land_typed(typed, self.landing(d), batch_id)
+                touched[d] = incremental.expand_dates(dates, d)
             if not touched:
                 return
             rebuild = sorted({x for ds in touched.values() for x in ds})
