@@ -183,7 +183,9 @@ def publish_builder(scored: dict[str, DataFrame]) -> DataFrame:
 def event_json_columns() -> dict[str, list[Column]]:
     """Each scored event's non-NULL fields as JSON (``_event``), used in alert details."""
     return {
-        "claim": [_event_json(claim_rules.SCORE_COLUMNS[:-1]).alias("_event")],
+        "claim": [_event_json(
+            [c for c in claim_rules.SCORE_COLUMNS if c != "processing_timestamp"]
+        ).alias("_event")],
         "payment": [_event_json(payment_rules.SCORE_COLUMNS).alias("_event")],
         "reading": [_event_json(device_rules.SCORE_COLUMNS).alias("_event")],
     }
