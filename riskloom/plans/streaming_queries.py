@@ -121,22 +121,15 @@ def risk_stream_restart(spark: SparkSession, base_dir: str) -> DataFrame:
     the committed offsets; the final sink row counts are returned.
     """
     run = new_run_dir(spark, "risk_stream_restart")
-    src = os.path.join(run, "source")
-    replay.write_replay(tables.read_table(spark, base_dir, "event_log"), src, "timestamp", SLICES)
-    files = sorted(
-        f for f in os.listdir(os.path.join(src, "files").removeprefix("file:"))
-        if f.endswith(".parquet")
+    staged, live = os.path.join(run, "staged"), os.path.join(run, "live")
+    ids = replay.stage_slices(
+        tables.read_table(spark, base_dir, "event_log"), staged, "timestamp", SLICES
     )
-    live = os.path.join(run, "live")
-    os.makedirs(live.removeprefix("file:"), exist_ok=True)
-    half = len(files) // 2
-    by_time = sorted(files, key=lambda f: os.path.getmtime(os.path.join(src, "files", f)))
-    for f in by_time[:half]:
-        os.link(os.path.join(src, "files", f), os.path.join(live, f))
+    half = len(ids) // 2
     root = os.path.join(run, "jobs")
+    replay.append_slices(spark, staged, live, ids[:half], "timestamp")
     run_all_jobs(spark, live, root, AVAILABLE_NOW)
-    for f in by_time[half:]:
-        os.link(os.path.join(src, "files", f), os.path.join(live, f))
+    replay.append_slices(spark, staged, live, ids[half:], "timestamp")
     run_all_jobs(spark, live, root, AVAILABLE_NOW)
     counts = None
     for sink in SINKS:
