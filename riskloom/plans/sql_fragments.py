@@ -1,4 +1,4 @@
-"""Shared DuckDB SQL fragments for the reference queries (one delivery per event id)."""
+"""Shared DuckDB SQL fragments for the independent statements (one delivery per event id)."""
 
 from riskloom.sources.tables import COLUMNS
 
