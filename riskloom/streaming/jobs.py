@@ -22,6 +22,7 @@ from riskloom.operators import claims as claim_rules
 from riskloom.operators import combined, feature_store, monitoring
 from riskloom.operators import payments as payment_rules
 from riskloom.operators import telemetry as device_rules
+from riskloom.session import path_exists
 from riskloom.sources import message_log, schemas
 from riskloom.streaming import incremental
 
@@ -102,7 +103,7 @@ class RescoringJob:
             rebuild = sorted({x for ds in touched.values() for x in ds})
             scored = {}
             for d in self.domains:
-                if not os.path.exists(self.landing(d).removeprefix("file:")):
+                if not path_exists(self.spark, self.landing(d)):
                     continue
                 rows = incremental.landed_rows(
                     self.spark, self.landing(d), incremental.expand_dates(rebuild, d),
