@@ -179,6 +179,22 @@ def _fragments(width: int, ranked):
     return run
 
 
+def _likely(pairs: DataFrame, entries: DataFrame, percent: int) -> DataFrame:
+    """The pairs that can still reach the threshold, given the overlap of their prefixes.
+
+    Past the shorter prefix's end, and past the last common n-gram, at most all the rest of a set
+    can be common.
+    """
+    left = entries.select(F.col("node").alias("a"), "shingle", F.col("place").alias("place_a"))
+    right = entries.select(F.col("node").alias("b"), "shingle", F.col("place").alias("place_b"))
+    rest = f"greatest(size_a, size_b) * {percent} div 100"
+    return written(
+        pairs.join(left, "a").join(right, ["b", "shingle"]).groupBy("a", "b", "size_a", "size_b")
+        .agg(F.count("*").alias("common"), F.max("place_a").alias("last_a"), F.max("place_b").alias("last_b"))
+        .where(f"(100 + {percent}) * (common + least({rest}, size_a - last_a - 1, size_b - last_b - 1)) >= {percent} * (size_a + size_b)")
+        .select("a", "b", "size_a", "size_b"), "ngram-pairs")
+
+
 def _verified(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
     """The pairs that reach the threshold: overlaps counted by fragment, then summed by pair."""
     left = fragments.select(F.col("node").alias("a"), "fragment", F.col("shingles").alias("of_a"))
@@ -233,17 +249,18 @@ def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         .selectExpr("pivot.node as a", "node as b", "pivot.size as size_a", "size as size_b",
                     "pivot.place as place_a", "place as place_b")
         .where(fits).select("a", "b", "size_a", "size_b").distinct(), "ngram-pairs")
+    likely = _likely(to_pivot, entries, percent)
 
     keepers = sets.where("node is not null").groupBy("node").agg(F.min("id").alias("id"))
 
     def fragments_of(pairs: DataFrame) -> DataFrame:
         nodes = pairs.selectExpr("a as node").union(pairs.selectExpr("b as node")).distinct()
-        ids = keepers.join(nodes, "node").select("id")
+        ids = written(keepers.join(nodes, "node").select("id"), "ngram-ids")  # broadcast if Spark finds it small
         return written(texts.join(ids, "id", "left_semi").select("text")
                        .mapInArrow(_fragments(width, ranked), "node long, fragment int, shingles array<long>")
                        .dropDuplicates(["node", "fragment"]), "ngram-fragments")
 
-    links = written(_verified(to_pivot, fragments_of(to_pivot), percent), "ngram-links")
+    links = written(_verified(likely, fragments_of(likely), percent), "ngram-links")
     roots = written(connected_components(links), "ngram-roots")
 
     # Then the pairs that share an n-gram and are still in different components.  One of the two
@@ -262,6 +279,7 @@ def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         left.join(right, "shingle").where("root_a != root_b and (root_b = main or a < b)").where(fits)
         .select("a", "b", "size_a", "size_b").distinct()
         .join(to_pivot.select("a", "b"), ["a", "b"], "left_anti"), "ngram-pairs")
+    rest = _likely(rest, entries, percent)
     if not rest.isEmpty():
         more = written(_verified(rest, fragments_of(rest), percent), "ngram-links")
         roots = written(connected_components(links.union(more)), "ngram-roots")
