@@ -49,13 +49,16 @@ def _bigrams(words: Column) -> Column:
 
 
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = 0.8) -> DataFrame:
-    """``(id_col, license, dice, passage)`` for each line or paragraph that matches a template.
+    """``(id_col, license, dice, passage)`` for each document and licence, with the best passage.
+
+    Passages are the lines of a text and its paragraphs of several lines.
 
     The Dice coefficient of two sets of word pairs, ``2 |A & B| / (|A| + |B|)``, can reach
     ``least`` only if the smaller set has at least ``least / (2 - least)`` times the larger one's
     size.  Templates are therefore looked up by the sizes they can match, and only those are
-    compared.  Of several templates the best one counts, ties going to the first by name.  NULL
-    and empty texts match nothing; a repeated line or row is reported each time.
+    compared.  A passage counts for its best template, ties going to the first by name; of several
+    passages the best one is reported, ties going to the shortest and then the first in order of
+    their characters.  NULL and empty texts match nothing; rows that share an id count as one.
     """
     spark = docs.sparkSession
     share = least / (2 - least)
@@ -78,4 +81,5 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     return (sized.join(F.broadcast(by_size), "size")  # as many rows as sizes that a template can match
             .withColumn("found", F.filter(score, lambda x: x["dice"] >= least)).where(F.size("found") > 0)
             .select(F.col("id").alias(id_col), matches[0].alias("best"), "passage")
-            .select(id_col, "best.license", "best.dice", "passage"))
+            .groupBy(id_col, "best.license")
+            .agg(F.max("best.dice").alias("dice"), F.min_by("passage", F.struct(-F.col("best.dice"), F.length("passage"), "passage")).alias("passage")))

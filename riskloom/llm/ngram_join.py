@@ -241,8 +241,8 @@ def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     # which is the one with the fewest n-grams of its own.
     pivots = written(
         entries.groupBy("shingle")
-        .agg(F.min(F.struct("place", "node", "size")).alias("pivot"), F.max("node").alias("high"), F.min("node").alias("low"))
-        .where("low < high").select("shingle", "pivot"), "ngram-pivots")
+        .agg(F.min(F.struct("place", "node", "size")).alias("pivot"), F.count("*").alias("n"))
+        .where("n > 1"), "ngram-pivots")
     fits = (f"(100 + {percent}) * least(size_a - place_a, size_b - place_b) >= {percent} * (size_a + size_b)")
     to_pivot = written(
         entries.join(pivots, "shingle").where("node != pivot.node")
@@ -264,12 +264,12 @@ def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     roots = written(connected_components(links), "ngram-roots")
 
     # Then the pairs that share an n-gram and are still in different components.  One of the two
-    # is outside the pivot's component.
-    placed = (entries.join(roots, "node", "left")
-              .select("shingle", "node", "size", "place", F.coalesce("root", "node").alias("root")))
-    main = (pivots.select("shingle", F.col("pivot.node").alias("node")).join(roots, "node", "left")
-            .select("shingle", F.coalesce("root", "node").alias("main")))
-    placed = written(placed.join(main, "shingle"), "ngram-placed")
+    # is outside the pivot's component.  Where only two sets have an n-gram, nothing is left to do.
+    main = written(pivots.where("n > 2").select("shingle", F.col("pivot.node").alias("node")).join(roots, "node", "left")
+                   .select("shingle", F.coalesce("root", "node").alias("main")), "ngram-main")
+    placed = written(entries.join(main, "shingle").join(roots, "node", "left")
+                     .select("shingle", "node", "size", "place", "main", F.coalesce("root", "node").alias("root")),
+                     "ngram-placed")
     outside = placed.where("root != main")
     busy = written(outside.select("shingle").distinct(), "ngram-open")
     left = outside.selectExpr("shingle", "node as a", "size as size_a", "place as place_a", "root as root_a")

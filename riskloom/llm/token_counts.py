@@ -39,7 +39,7 @@ def allocate(ends: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     A token that crosses bounds goes to the section that holds most of its bytes, the earliest
     of several.
     """
-    starts = np.append(0, ends[:-1])
+    starts = np.append(0, ends)[:-1]
     first = np.searchsorted(cuts, starts, "right") - 1
     last = np.searchsorted(cuts, ends, "left") - 1
     home = first.copy()
