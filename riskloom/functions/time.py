@@ -48,8 +48,18 @@ def utc_hour(ts: Column) -> Column:
 
 def utc_iso(ts: Column) -> Column:
     """``ts`` as ISO-8601 UTC text with microseconds and a ``Z`` suffix."""
-    shifted = F.to_utc_timestamp(ts, F.current_timezone())
-    return F.date_format(shifted, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+    micros = F.unix_micros(ts)
+    of_day = F.pmod(micros, F.lit(86_400_000_000))
+
+    def part(unit: int, count: int, width: int) -> Column:
+        value = F.floor(of_day / F.lit(unit)) % count if unit > 1 else of_day % count
+        return F.lpad(value.cast("long").cast("string"), width, "0")
+
+    return F.concat(
+        utc_date(ts).cast("string"), F.lit("T"), part(3_600_000_000, 24, 2), F.lit(":"),
+        part(60_000_000, 60, 2), F.lit(":"), part(1_000_000, 60, 2), F.lit("."),
+        part(1, 1_000_000, 6), F.lit("Z"),
+    )
 
 
 def epoch_seconds(ts: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.rules import clamp_unit, flag, lookup, round_half_away
 from riskloom.functions.time import utc_hour
-from riskloom.operators.lookups import bounded_broadcast, with_watch_flag
+from riskloom.operators.lookups import with_watch_flag
 
 # Network quality penalty and criticality multiplier of the device rule.
 NETWORK_PENALTY = {"excellent": 0.0, "good": 0.05, "fair": 0.1, "poor": 0.2}
@@ -92,9 +92,9 @@ def transaction_base_risk(payments: DataFrame, accounts: DataFrame, category_ris
         F.col("avg_monthly_spending").alias("_a_spend"),
         F.lit(True).alias("_a_found"),
     )
-    cats = bounded_broadcast(category_risk.select(
+    cats = category_risk.select(
         F.col("category").alias("_c_category"), F.col("risk_level").alias("_c_level")
-    ))
+    )
     df = payments.select(
         "transaction_id", "user_id", "amount", "category", "location", "merchant_name",
         "is_online", "event_timestamp",
@@ -143,7 +143,7 @@ def sensor_range_deviation(readings: DataFrame, sensor_ranges: DataFrame) -> Dat
     The per-type range map is a lookup of at most a few dozen rows, joined by device type;
     each reading's map is then folded without exploding it, so readings never shuffle.
     """
-    maps = bounded_broadcast(range_maps(sensor_ranges).withColumnRenamed("device_type", "_r_type"))
+    maps = range_maps(sensor_ranges).withColumnRenamed("device_type", "_r_type")
     df = readings.join(maps, F.col("device_type") == F.col("_r_type"), "left")
     matched = F.filter(
         F.map_entries(F.col("sensor_readings")),

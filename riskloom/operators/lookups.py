@@ -1,7 +1,7 @@
 """Small lookup tables (watch lists, category risk, sensor ranges) joined to event streams.
 
-Lookups are broadcast only after their row count is checked against a bound; above it the
-join falls back to a regular shuffle join that Spark plans itself.
+The joins are plain ones: Spark broadcasts a lookup that is below its own size threshold, and
+shuffles it otherwise.
 """
 
 from __future__ import annotations
@@ -9,16 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup table shipped to every task as a broadcast.
-BROADCAST_MAX_ROWS = 100_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when ``df`` provably has at most ``max_rows`` rows, else ``df``."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def watch_values(watchlist: DataFrame, list_name: str) -> DataFrame:
     """Distinct values of one watch list, as a single ``value`` column."""
     return watchlist.where(F.col("list_name") == F.lit(list_name)).select("value").distinct()
@@ -27,8 +17,6 @@ def watch_values(watchlist: DataFrame, list_name: str) -> DataFrame:
 def with_watch_flag(events: DataFrame, column: str, watchlist: DataFrame, list_name: str,
                     out: str) -> DataFrame:
     """Add boolean ``out``: ``column`` equals a value of the list exactly (NULL is false)."""
-    values = bounded_broadcast(
-        watch_values(watchlist, list_name).select(F.col("value").alias(f"_w_{out}"))
-    )
+    values = watch_values(watchlist, list_name).select(F.col("value").alias(f"_w_{out}"))
     joined = events.join(values, F.col(column) == F.col(f"_w_{out}"), "left")
     return joined.withColumn(out, F.col(f"_w_{out}").isNotNull()).drop(f"_w_{out}")

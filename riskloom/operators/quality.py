@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.time import day_of_week_monday0, is_holiday, utc_hour
-from riskloom.operators.lookups import bounded_broadcast, watch_values
+from riskloom.operators.lookups import watch_values
 
 
 def reason_array(checks: list[tuple[str, Column]]) -> Column:
@@ -67,9 +67,9 @@ def watchlist_hits(claims: DataFrame, payments: DataFrame, watchlist: DataFrame)
     """One row per event and watch list it touches (exact text match)."""
 
     def hits(events, id_col, column, list_name):
-        values = bounded_broadcast(watch_values(watchlist, list_name).select(
+        values = watch_values(watchlist, list_name).select(
             F.col("value").alias("matched_value")
-        ))
+        )
         return events.join(values, F.col(column) == F.col("matched_value"), "inner").select(
             F.col(id_col).alias("event_id"),
             "event_type",

@@ -65,7 +65,7 @@ def failure_hours(score: Column) -> Column:
 
 def score_device_rules(df: DataFrame) -> DataFrame:
     """Apply the anomaly rules to rows that already carry their bucket features."""
-    is_temp = F.col("device_type") == F.lit("temperature_sensor")
+    is_temp = (F.col("device_type") == F.lit("temperature_sensor")) & F.col("device_id").isNotNull()
     df = df.withColumns({
         "correlation_score_5min": F.when(
             is_temp, F.coalesce(F.abs(F.col("temp_humidity_correlation_5min")), F.lit(1.0))

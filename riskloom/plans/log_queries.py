@@ -11,14 +11,20 @@ from riskloom.sources import message_log, schemas, tables
 
 
 def parsed_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every message once, parsed.
+
+    Copies are removed after parsing, so that only the fields a query reads are shuffled, not the
+    messages themselves.
+    """
     log = tables.read_table(spark, base_dir, "event_log")
-    return message_log.parse_messages(message_log.distinct_messages(log))
+    return message_log.distinct_messages(message_log.parse_messages(log))
 
 
 def ingest_event_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """Parse, validate and route the whole log; land it and return each message's status."""
     out = new_run_dir(spark, "ingest")
-    message_log.land_messages(parsed_log(spark, base_dir), out, batch_id=0)
+    log = message_log.distinct_messages(tables.read_table(spark, base_dir, "event_log"))
+    message_log.land_messages(message_log.parse_messages(log), out, batch_id=0)
     return message_log.read_landed(spark, out).select(*message_log.STATUS_COLUMNS)
 
 

@@ -22,23 +22,16 @@ SLICES = 4
 AVAILABLE_NOW = {"availableNow": True}
 
 
-def _replayed_log(spark: SparkSession, base_dir: str, run: str, slices: int = SLICES) -> str:
-    src = os.path.join(run, "source")
-    replay.write_replay(tables.read_table(spark, base_dir, "event_log"), src, "timestamp", slices)
-    return os.path.join(src, "files")
-
-
-def _run(query) -> None:
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+def _replay(spark: SparkSession, base_dir: str, run: str, start) -> None:
+    """Run the job that ``start`` makes of a log stream over the log, slice by slice."""
+    replay.replay(tables.read_table(spark, base_dir, "event_log"), os.path.join(run, "source"), "timestamp",
+                  SLICES, lambda folder: start(jobs.file_log_stream(spark, folder)))
 
 
 def _feature_job(spark: SparkSession, base_dir: str, domain: str) -> DataFrame:
     run = new_run_dir(spark, f"{jobs.TABLE[domain]}_job")
-    stream = jobs.file_log_stream(spark, _replayed_log(spark, base_dir, run))
     root = os.path.join(run, "job")
-    _run(jobs.start_feature_job(stream, domain, root, AVAILABLE_NOW))
+    _replay(spark, base_dir, run, lambda s: jobs.start_feature_job(s, domain, root, AVAILABLE_NOW))
     table = jobs.TABLE[domain]
     return spark.read.parquet(os.path.join(root, "table")).select(
         *feature_store.HEADER, *feature_store.FEATURES[table]
@@ -59,21 +52,19 @@ def telemetry_feature_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def monitoring_metrics_job(spark: SparkSession, base_dir: str) -> DataFrame:
     run = new_run_dir(spark, "monitoring_job")
-    stream = jobs.file_log_stream(spark, _replayed_log(spark, base_dir, run))
     root = os.path.join(run, "job")
-    _run(jobs.start_monitoring_job(stream, root, trigger=AVAILABLE_NOW))
+    _replay(spark, base_dir, run, lambda s: jobs.start_monitoring_job(s, root, trigger=AVAILABLE_NOW))
     return spark.read.parquet(os.path.join(root, "table")).select(
-        "batch_id", "total_events", "unique_users", "event_types", "avg_risk_score",
+        F.col("batch_id").cast("bigint").alias("batch_id"), "total_events", "unique_users", "event_types", "avg_risk_score",
         "high_risk_events", "recorded_at", "application", "environment",
     )
 
 
 def alert_job(spark: SparkSession, base_dir: str) -> DataFrame:
     run = new_run_dir(spark, "alert_job")
-    stream = jobs.file_log_stream(spark, _replayed_log(spark, base_dir, run))
     root = os.path.join(run, "job")
-    _run(jobs.start_alert_job(stream, root, AVAILABLE_NOW))
-    return spark.read.parquet(os.path.join(root, "table")).select(
+    _replay(spark, base_dir, run, lambda s: jobs.start_alert_job(s, root, AVAILABLE_NOW))
+    return incremental.current_rows(spark, os.path.join(root, "table")).select(
         "alert_id", "timestamp", "event_type", "entity_id", "risk_score", "alert_level",
         "requires_action", "details",
     )
@@ -81,9 +72,8 @@ def alert_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def score_publish_job(spark: SparkSession, base_dir: str) -> DataFrame:
     run = new_run_dir(spark, "score_publish_job")
-    stream = jobs.file_log_stream(spark, _replayed_log(spark, base_dir, run))
     root = os.path.join(run, "job")
-    _run(jobs.start_publish_job(stream, root, AVAILABLE_NOW))
+    _replay(spark, base_dir, run, lambda s: jobs.start_publish_job(s, root, AVAILABLE_NOW))
     return spark.read.parquet(os.path.join(root, "table")).select(
         "topic", "key", "value", "event_id", "event_type"
     )
@@ -103,8 +93,12 @@ def run_all_jobs(spark: SparkSession, source_dir: str, root: str, trigger: dict)
         jobs.start_alert_job(stream(), os.path.join(root, "alerts"), trigger),
     ]
     try:
+        while any(q.isActive for q in queries):
+            spark.streams.awaitAnyTermination()  # raises if the query failed
+            spark.streams.resetTerminated()
         for q in queries:
-            _run(q)
+            if q.exception() is not None:
+                raise q.exception()
     finally:
         for q in queries:
             if q.isActive:
@@ -127,13 +121,13 @@ def risk_stream_restart(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     half = len(ids) // 2
     root = os.path.join(run, "jobs")
-    replay.append_slices(spark, staged, live, ids[:half], "timestamp")
+    replay.append_slices(spark, staged, live, ids[:half])
     run_all_jobs(spark, live, root, AVAILABLE_NOW)
-    replay.append_slices(spark, staged, live, ids[half:], "timestamp")
+    replay.append_slices(spark, staged, live, ids[half:])
     run_all_jobs(spark, live, root, AVAILABLE_NOW)
     counts = None
     for sink in SINKS:
-        n = spark.read.parquet(os.path.join(root, sink, "table")).agg(
+        n = incremental.current_rows(spark, os.path.join(root, sink, "table")).agg(
             F.count(F.lit(1)).alias("rows_written")
         ).select(F.lit(sink).alias("sink"), "rows_written")
         counts = n if counts is None else counts.unionByName(n)

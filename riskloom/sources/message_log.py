@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from riskloom.functions.time import utc_date, utc_iso
 from riskloom.operators.quality import reason_array
@@ -39,13 +40,15 @@ def parse_messages(envelopes: DataFrame) -> DataFrame:
     text = F.when(F.is_valid_utf8(F.col("value")), F.decode(F.col("value"), "UTF-8"))
     df = envelopes.withColumn("_text", text)
     df = df.withColumns({
-        "_keys": F.json_object_keys(F.col("_text")),
-        "_raw": F.from_json(F.col("_text"), schemas.PRESENCE),
+        # As the only element of an array, so that text after the object makes it unreadable.
+        "_all": F.from_json(F.concat(F.lit("["), F.col("_text"), F.lit("]")),
+                            T.ArrayType(schemas.PRESENCE), {"allowSingleQuotes": "false"}),
         "payload": F.from_json(F.col("_text"), schemas.PAYLOAD),
     })
+    df = df.withColumns({"_keys": F.json_object_keys(F.col("_text")), "_raw": F.get("_all", F.lit(0))})
     raw, pay = F.col("_raw"), F.col("payload")
-    # json_object_keys is NULL unless the text is one well-formed JSON object.
-    readable = F.col("_keys").isNotNull() & raw.isNotNull()
+    # json_object_keys is NULL unless the text starts with a well-formed JSON object.
+    readable = F.coalesce(F.col("_keys").isNotNull() & raw.isNotNull() & (F.size("_all") == 1), F.lit(False))
 
     def given(field: str) -> Column:
         """The field's JSON value as text; NULL when absent or JSON null."""
@@ -100,7 +103,7 @@ def parse_messages(envelopes: DataFrame) -> DataFrame:
     df = df.withColumn(
         "status", F.when(F.size("reasons") == 0, F.lit("valid")).otherwise(F.lit("rejected"))
     )
-    return df.drop("_text", "_raw", "_keys")
+    return df.drop("_text", "_all", "_raw", "_keys")
 
 
 STATUS_COLUMNS = [

@@ -20,8 +20,8 @@ from riskloom.functions.time import utc_date
 from riskloom.operators import claims as claim_rules
 from riskloom.operators import payments as payment_rules
 from riskloom.operators import telemetry as device_rules
-from riskloom.sources import message_log, schemas
-from riskloom.sources.tables import unique_events
+from riskloom.sources import message_log, schemas, tables
+from riskloom.sources.tables import first_delivery
 
 EVENT_ID = {"claim": "claim_id", "payment": "transaction_id", "reading": "telemetry_id"}
 TABLE = {"claim": "claim_events", "payment": "payment_events", "reading": "device_readings"}
@@ -86,7 +86,8 @@ def landed_rows(spark: SparkSession, landing_dir: str, dates: list[dt.date],
 def score_domain(rows: DataFrame, domain: str, keep: list[str] | None = None) -> DataFrame:
     """Deduplicate by event id (earliest delivery) and score with the domain's scorecard."""
     keep = keep or []
-    unique = unique_events(rows, TABLE[domain])
+    table = TABLE[domain]
+    unique = first_delivery(rows.select(*tables.COLUMNS[table], *keep), tables.EVENT_ID[table])
     if domain == "claim":
         return claim_rules.score_claims(unique, keep=keep)
     if domain == "payment":
@@ -94,8 +95,19 @@ def score_domain(rows: DataFrame, domain: str, keep: list[str] | None = None) ->
     return device_rules.score_telemetry(unique, keep=keep)
 
 
-def overwrite_dates(df: DataFrame, table_dir: str) -> None:
-    """Replace the ``event_date`` partitions present in ``df``; other dates stay untouched."""
+def overwrite_dates(df: DataFrame, table_dir: str, dates: Iterable[dt.date] = ()) -> None:
+    """Replace the ``event_date`` partitions present in ``df``; other dates stay untouched.
+
+    Each of ``dates`` gets a row that is NULL but for its date, so that a date whose rows have
+    all gone is replaced too.  ``current_rows`` leaves these rows out.
+    """
+    if dates:
+        kind = df.schema
+        blank = df.sparkSession.createDataFrame([(d,) for d in dates], "event_date date")
+        df = df.unionByName(blank.select(*[
+            F.col("event_date") if f.name == "event_date" else F.lit(None).cast(f.dataType).alias(f.name)
+            for f in kind
+        ]))
     (
         df.hint("rebalance", "event_date")
         .write.mode("overwrite")
@@ -105,6 +117,11 @@ def overwrite_dates(df: DataFrame, table_dir: str) -> None:
     )
 
 
+def current_rows(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The rows of a table whose dates ``overwrite_dates`` has rebuilt."""
+    return spark.read.parquet(table_dir).where(F.col("event_id").isNotNull())
+
+
 def typed_columns(domain: str) -> list[str]:
     return [f.name for f in schemas.TYPED[domain].fields]
 

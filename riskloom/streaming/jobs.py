@@ -33,26 +33,27 @@ EVENT_TYPE = {"claim": "insurance_claim", "payment": "financial_transaction",
               "reading": "iot_telemetry"}
 
 
-def file_log_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1):
-    """The message log replayed from Parquet envelope files."""
-    return (
-        spark.readStream.schema(schemas.ENVELOPE)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(source_dir)
-    )
+def file_log_stream(spark: SparkSession, source_dir: str):
+    """The message log from Parquet envelope files; a micro-batch takes all that are new."""
+    return spark.readStream.schema(schemas.ENVELOPE).parquet(source_dir)
 
 
 def kafka_log_stream(spark: SparkSession, bootstrap_servers: str,
-                     topics: list[str] | None = None, max_offsets_per_trigger: int = 50_000):
-    """The message log read from Kafka (needs the Kafka connector on the classpath)."""
+                     topics: list[str] | None = None, options: dict[str, str] | None = None):
+    """The message log read from Kafka (needs the Kafka connector on the classpath).
+
+    A micro-batch takes everything that has arrived, and offsets that have expired unread are an
+    error.  ``options`` go to the source as they are, such as security settings or a
+    ``maxOffsetsPerTrigger`` that keeps up with the topics.
+    """
     topics = topics or list(schemas.TOPICS.values())
     return (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", ",".join(topics))
         .option("startingOffsets", "latest")
-        .option("failOnDataLoss", "false")
-        .option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+        .option("failOnDataLoss", "true")
+        .options(**(options or {}))
         .load()
         .select("key", "value", "topic", "partition", "offset", "timestamp")
     )
@@ -77,15 +78,16 @@ class RescoringJob:
     """Land valid events of ``domains`` per micro-batch and rebuild the touched dates.
 
     ``outputs`` maps a table folder to a builder taking ``{domain: scored rows}`` (restricted
-    to the rebuilt dates) and returning rows with an ``event_date`` column.  ``extra`` adds
-    columns computed from each domain's scored rows.
+    to the rebuilt dates) and returning rows with an ``event_date`` column.  With ``alerting``
+    each scored row has its event's non-NULL fields as JSON in ``_event``, and rebuilt dates that
+    have no rows left are cleared.
     """
 
     def __init__(self, spark: SparkSession, domains: list[str], root: str,
                  outputs: dict[str, Callable[[dict[str, DataFrame]], DataFrame | None]],
-                 extra: dict[str, list[Column]] | None = None):
+                 alerting: bool = False):
         self.spark, self.domains, self.root, self.outputs = spark, domains, root, outputs
-        self.extra = extra or {}
+        self.alerting = alerting
 
     def landing(self, domain: str) -> str:
         return os.path.join(self.root, "landing", domain)
@@ -109,14 +111,14 @@ class RescoringJob:
                     self.spark, self.landing(d), incremental.expand_dates(rebuild, d),
                     incremental.typed_columns(d),
                 )
-                s = incremental.score_domain(rows, d)
-                if self.extra.get(d):
-                    s = s.select("*", *self.extra[d])
+                if self.alerting:
+                    rows = rows.withColumn("_event", _event_json(incremental.typed_columns(d)))
+                s = incremental.score_domain(rows, d, keep=["_event"] if self.alerting else [])
                 scored[d] = s.where(utc_date(F.col("event_timestamp")).isin(rebuild))
             for table_dir, build in self.outputs.items():
                 out = build(scored)
                 if out is not None:
-                    incremental.overwrite_dates(out, table_dir)
+                    incremental.overwrite_dates(out, table_dir, rebuild if self.alerting else ())
         finally:
             batch.unpersist()
 
@@ -181,21 +183,10 @@ def publish_builder(scored: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def event_json_columns() -> dict[str, list[Column]]:
-    """Each scored event's non-NULL fields as JSON (``_event``), used in alert details."""
-    return {
-        "claim": [_event_json(
-            [c for c in claim_rules.SCORE_COLUMNS if c != "processing_timestamp"]
-        ).alias("_event")],
-        "payment": [_event_json(payment_rules.SCORE_COLUMNS).alias("_event")],
-        "reading": [_event_json(device_rules.SCORE_COLUMNS).alias("_event")],
-    }
-
-
 def start_alert_job(stream: DataFrame, root: str, trigger: dict | None = None) -> StreamingQuery:
     """Log -> alert records (one per qualifying event), rebuilt by event date."""
     job = RescoringJob(stream.sparkSession, ["claim", "payment", "reading"], root,
-                       {os.path.join(root, "table"): alert_builder}, event_json_columns())
+                       {os.path.join(root, "table"): alert_builder}, alerting=True)
     return _start(parsed_stream(stream), job, os.path.join(root, "checkpoint"),
                   trigger or DEFAULT_TRIGGER, "alerts_job")
 

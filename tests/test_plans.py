@@ -40,11 +40,13 @@ def test_scans_skip_unused_columns(spark):
     assert "firmware_version" not in plan
 
 
-def test_lookup_broadcast_is_size_checked(spark):
-    from riskloom.operators.lookups import bounded_broadcast
-
-    small = spark.range(10)
-    assert "broadcast" in _plan(spark, small.join(bounded_broadcast(small), "id")).lower()
-    big = spark.range(200)
-    plan = _plan(spark, big.join(bounded_broadcast(big, max_rows=100), "id"))
-    assert "BroadcastHint" not in plan and "broadcast(" not in plan.lower()
+def test_spark_broadcasts_only_small_lookups(spark):
+    base = data_dir("sf0.001")
+    assert "BroadcastHashJoin" in _plan(spark, rules.sensor_range_deviation(spark, base))
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        assert "BroadcastHashJoin" not in _plan(spark, rules.sensor_range_deviation(spark, base))
+    finally:
+        spark.conf.set(threshold, before)

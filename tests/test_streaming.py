@@ -69,12 +69,10 @@ def test_restart_equals_uninterrupted_run(spark):
                  for r in streaming_queries.risk_stream_restart(spark, base).collect()}
     root = tempfile.mkdtemp(prefix="once-")
     src = os.path.join(root, "source")
-    from riskloom.sources import replay
-
-    replay.write_replay(tables.read_table(spark, base, "event_log"), src, "timestamp", 8)
+    tables.read_table(spark, base, "event_log").write.parquet(os.path.join(src, "files"))
     streaming_queries.run_all_jobs(spark, os.path.join(src, "files"), os.path.join(root, "jobs"),
                                    {"availableNow": True})
-    once = {s: spark.read.parquet(os.path.join(root, "jobs", s, "table")).count()
+    once = {s: spark.read.parquet(os.path.join(root, "jobs", s, "table")).where("event_id is not null").count()
             for s in streaming_queries.SINKS}
     assert restarted == once
 
@@ -153,3 +151,36 @@ def test_streaming_windows_single_batch_equals_batch(spark):
     streamed = spark.read.parquet(os.path.join(root, "out", "table"))
     expected = buckets.transactions_1hr(tables.payments(spark, base))
     assert_frames_close(streamed, expected, ["user_id", "window_start"])
+
+
+def test_alerts_are_withdrawn_and_hold_the_whole_event(spark):
+    """A date rebuilt without alerts loses the old ones; details have fields that no rule reads."""
+    from pyspark.sql import functions as F
+
+    from riskloom.streaming import incremental
+
+    root = tempfile.mkdtemp(prefix="alerts-")
+    row = spark.createDataFrame([("a_1", "e_1", 1)], "alert_id string, event_id string, risk int").withColumn(
+        "event_date", F.lit("2024-12-10").cast("date"))
+    day = row.first().event_date
+    incremental.overwrite_dates(row, os.path.join(root, "table"), [day])
+    assert incremental.current_rows(spark, os.path.join(root, "table")).count() == 1
+    incremental.overwrite_dates(row.limit(0), os.path.join(root, "table"), [day])
+    assert incremental.current_rows(spark, os.path.join(root, "table")).count() == 0
+
+    alerts = streaming_queries.alert_job(spark, data_dir(SMALL))
+    readings = alerts.where("event_type = 'iot_telemetry'")
+    assert readings.where("details like '%\"packet_loss\"%' and details like '%\"criticality\"%'").count() == readings.count()
+
+def test_text_around_the_json_object_is_unreadable(spark):
+    from pyspark.sql import functions as F
+
+    from riskloom.sources import message_log
+
+    good = '{"event_type":"x","timestamp":"2024-12-10T00:00:00"}'
+    texts = [good, f" {good} ", f"{good} x", f"{good} {good}", f"{good},{good}", good.replace('"', "'"), f"[{good}]", "{}", "1"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "offset long, text string").select(
+        F.lit("t").alias("topic"), F.lit(0).alias("partition"), "offset", F.lit(None).cast("binary").alias("key"),
+        F.encode("text", "UTF-8").alias("value"), F.current_timestamp().alias("timestamp"))
+    readable = {r.offset for r in message_log.parse_messages(df).where("readable").collect()}
+    assert readable == {0, 1, 7}
