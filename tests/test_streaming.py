@@ -184,3 +184,25 @@ def test_text_around_the_json_object_is_unreadable(spark):
         F.encode("text", "UTF-8").alias("value"), F.current_timestamp().alias("timestamp"))
     readable = {r.offset for r in message_log.parse_messages(df).where("readable").collect()}
     assert readable == {0, 1, 7}
+
+
+def test_late_row_for_a_bucket_closed_by_the_batch_before_is_dropped(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from riskloom.streaming import windows
+
+    root = tempfile.mkdtemp(prefix="late-")
+    schema = tables.read_table(spark, data_dir(SMALL), "payment_events").schema
+    live = os.path.join(root, "files")
+    times = [("a", 0, 10), ("b", 5, 0), ("c", 0, 20), ("d", 23, 0), ("e", 23, 50)]
+    for name, hour, minute in times:
+        given = {"transaction_id": name, "user_id": "u", "event_timestamp": dt.datetime(2024, 12, 10, hour, minute)}
+        spark.range(1).select(*[
+            F.lit(given.get(f.name)).cast(f.dataType).alias(f.name) for f in schema
+        ]).write.mode("append").parquet(live)
+        windows.start_transaction_windows(spark.readStream.schema(schema).parquet(live), os.path.join(root, "out"),
+                                          {"availableNow": True}).awaitTermination()
+    rows = spark.read.parquet(os.path.join(root, "out", "table")).collect()
+    assert sorted(r.transaction_count_1hr for r in rows) == [1, 1]
