@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from riskloom.llm.text import text_chunks
 
 #: Rows per language that the model is fitted on, on average; languages fitted at most.
-ROWS_PER_LANGUAGE, LANGUAGES = 1500, 200
+ROWS_PER_LANGUAGE, LANGUAGES = 700, 200
 BUCKETS, DIMENSIONS, SIZES = 1 << 14, 16, (2, 3, 4)
 UNKNOWN = "und"
 #: Letters keep their (lower-cased) byte; every other ASCII byte counts as a word boundary.
