@@ -69,7 +69,11 @@ def duplicate_message_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def encode_event_messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every typed row (repeats included) as a keyed JSON message on its domain topic."""
+    """Every typed row (repeats included) as a keyed JSON message on its domain topic.
+
+    The messages are written as an envelope table, which a producer can send as it stands, and
+    returned from there.
+    """
     out = None
     for table, event_type in (("claim_events", "insurance_claim"),
                               ("payment_events", "financial_transaction"),
@@ -77,7 +81,9 @@ def encode_event_messages(spark: SparkSession, base_dir: str) -> DataFrame:
         df = tables.read_table(spark, base_dir, table)
         enc = message_log.encode_messages(df, schemas.TOPICS[event_type], tables.EVENT_ID[table])
         out = enc if out is None else out.unionByName(enc)
-    return out
+    path = new_run_dir(spark, "envelopes")
+    out.write.parquet(path)
+    return spark.read.schema(out.schema).parquet(path)
 
 
 _ISO = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z?$"

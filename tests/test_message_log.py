@@ -5,6 +5,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from riskloom.plans import log_queries
 from riskloom.sources import message_log, schemas, tables
 from tests.conftest import data_dir
 
@@ -114,3 +115,16 @@ def test_landing_same_batch_twice_adds_nothing(spark):
     quarantined = message_log.read_landed(spark, out, route="quarantine")
     assert quarantined.where(F.col("status") != "rejected").count() == 0
     assert quarantined.where(F.size("reasons") == 0).count() == 0
+
+
+def test_encoded_messages_stand_in_an_envelope_table(spark):
+    base = data_dir("odd")
+    found = log_queries.encode_event_messages(spark, base)
+    assert found.columns == ["topic", "key", "value", "event_id"]
+    assert found.inputFiles() and all("/envelopes-" in f for f in found.inputFiles())
+    sent = {r["topic"]: r["count"] for r in found.groupBy("topic").count().collect()}
+    assert sent == {
+        "insurance-claims": tables.read_table(spark, base, "claim_events").count(),
+        "financial-transactions": tables.read_table(spark, base, "payment_events").count(),
+        "iot-telemetry": tables.read_table(spark, base, "device_readings").count(),
+    }
