@@ -65,7 +65,7 @@ def document_section_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document as SentencePiece ids with a tenth of the merges left out."""
     docs = read_table(spark, base_dir, "documents")
-    pieces = encode_pieces(spark, F.col("text"), tokenizer_file("piece_bpe_32k.model"), dropout=0.1)
+    pieces = encode_pieces(spark, F.col("text"), tokenizer_file("piece_bpe_32k.model"), dropout=0.1, owner=F.col("doc_id"))
     return docs.select("doc_id", pieces.alias("p")).select("doc_id", "p.ids", F.size("p.ids").alias("n_pieces"), "p.lossless")
 
 

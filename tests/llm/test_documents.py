@@ -122,6 +122,28 @@ def test_dropout_varies_with_the_seed():
     assert len(cuts) > 2
 
 
+def test_dropout_is_drawn_for_every_occurrence(spark):
+    """A word of a few merges is cut in many ways in one text, and copies of a text differ."""
+    encoder = PieceEncoder(PieceVocabulary(PIECES), 0.1, 3)
+    lines = pa.array(["understanding"] + ["understanding " * 3000] * 2)
+    alone, ids, again = encoder.encode(lines)
+    assert ids.tolist() == again.tolist() and encoder.decode(ids) == lines[1].as_py()
+    spelt, cuts = [encoder.vocabulary.spelling[o: o + n].tobytes() for o, n in zip(encoder.vocabulary.offsets[ids], encoder.vocabulary.lengths[ids])], set()
+    for piece in spelt:
+        word = [piece] if piece.startswith(b" ") else [*word, piece]
+        cuts.add(tuple(word))
+    assert len({c for c in cuts if b"".join(c) == b" understanding"}) > 10
+    docs = table(spark, [(i, "a text of some length for understanding " * 5) for i in range(8)])
+    rows = docs.select(encode_pieces(spark, F.col("text"), PIECES, 0.1, owner=F.col("doc_id")).alias("p")).collect()
+    assert len({tuple(r.p.ids) for r in rows}) == 8 and all(r.p.lossless for r in rows)
+
+
+def test_share_of_merges_left_out():
+    """Of the words that one merge makes, the dropout rate's share stays in two pieces."""
+    ids = next(iter(PieceEncoder(PieceVocabulary(PIECES), 0.1, 1).encode(pa.array(["\n".join(["of"] + ["ab"] * 20000)]))))
+    assert 0.09 < (ids.size - 2 - 20000 * 2) / 20000 < 0.11
+
+
 def test_held_out_languages(spark):
     docs = spark.read.parquet(os.path.join(data_dir("sf0.01"), "documents.parquet"))
     rows = queries.document_language(spark, data_dir("sf0.01")).join(docs, "doc_id").where("held_out and lang is not null and text is not null")
