@@ -8,33 +8,55 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Licence notices and texts as their authors publish them, without names and years.
+#: Licence notices and texts as their authors publish them, without names and years.  The second
+#: field holds the words, comma between phrases, that tell a licence from its relatives.
 TEMPLATES = [
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "This project is licensed under the terms of the MIT license."),
-    ("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software
+    ("MIT", "mit", "Released under the MIT License."),
+    ("MIT", "mit", "This project is licensed under the terms of the MIT license."),
+    ("MIT", "", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software
         and associated documentation files (the "Software"), to deal in the Software without restriction, including
         without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies
         of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following
         conditions:"""),
-    ("ISC", """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee
+    ("ISC", "", """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee
         is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."""),
-    ("BSD", """Redistribution and use in source and binary forms, with or without modification, are permitted
+    ("BSD", "", """Redistribution and use in source and binary forms, with or without modification, are permitted
         provided that the following conditions are met:"""),
-    ("BSD", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except
-        in compliance with the License. You may obtain a copy of the License at"""),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
-        General Public License as published by the Free Software Foundation, either version 3 of the License, or (at
-        your option) any later version."""),
-    ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
-        the MPL was not distributed with this file, You can obtain one at"""),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    ("BSD", "bsd", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
+    ("Apache-2.0", "apache,2 0", "Licensed under the Apache License, Version 2.0."),
+    ("Apache-2.0", "apache,2 0", """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this
+        file except in compliance with the License. You may obtain a copy of the License at"""),
+    ("MPL-2.0", "mozilla,2 0", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a
+        copy of the MPL was not distributed with this file, You can obtain one at"""),
+    ("Unlicense", "public domain", "This is free and unencumbered software released into the public domain."),
+    ("Unlicense", "", """Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in
+        source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means."""),
+    ("EPL-1.0", "eclipse,v1 0", """All rights reserved. This program and the accompanying materials are made available under
+        the terms of the Eclipse Public License v1.0 which accompanies this distribution, and is available at"""),
+    ("EPL-2.0", "eclipse,2 0", """This program and the accompanying materials are made available under the terms of the
+        Eclipse Public License 2.0 which is available at"""),
+    ("EPL-2.0", "eclipse,v 2 0", """This program and the accompanying materials are made available under the terms of the
+        Eclipse Public License v. 2.0 which is available at"""),
 ]
+for _id, _name, _version in (
+        ("GPL-2.0", "GNU General", "2"), ("GPL-3.0", "GNU General", "3"), ("AGPL-3.0", "GNU Affero General", "3"),
+        ("LGPL-2.0", "GNU Library General", "2"), ("LGPL-2.1", "GNU Lesser General", "2.1"), ("LGPL-3.0", "GNU Lesser General", "3")):
+    _telling = f"{_name},version {_version}".lower().replace(".", " ")
+    TEMPLATES += [
+        (_id, _telling, f"This work is licensed under the {_name} Public License, version {_version}."),
+        (_id, _telling, f"""This program is free software: you can redistribute it and/or modify it under the terms of the
+            {_name} Public License as published by the Free Software Foundation, either version {_version} of the License,
+            or (at your option) any later version."""),
+    ]
+for _code, _name in (
+        ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC", "Attribution-NonCommercial"),
+        ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"), ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")):
+    for _version, _area in (("4.0", "International"), ("3.0", "Unported"), ("2.0", "Generic")):
+        TEMPLATES += [
+            (f"CC-{_code}-{_version}", f"cc {_code} {_version}".lower().replace("-", " ").replace(".", " "), f"Licensed under CC {_code} {_version}."),
+            (f"CC-{_code}-{_version}", f"{_name} {_version}".lower().replace("-", " ").replace(".", " "),
+             f"This work is licensed under a Creative Commons {_name} {_version} {_area} License."),
+        ]
 
 
 def _words(text: Column) -> Column:
@@ -48,6 +70,12 @@ def _bigrams(words: Column) -> Column:
     return F.array_distinct(pairs)
 
 
+def _tells(words: Column, telling: Column) -> Column:
+    """Whether all the phrases that a template can't do without occur in ``words``."""
+    line = F.concat(F.lit(" "), F.concat_ws(" ", words), F.lit(" "))
+    return F.forall(telling, lambda t: F.contains(line, F.concat(F.lit(" "), t, F.lit(" "))))
+
+
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = 0.8) -> DataFrame:
     """``(id_col, license, dice, passage)`` for each document and licence, with the best passage.
 
@@ -56,14 +84,15 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     The Dice coefficient of two sets of word pairs, ``2 |A & B| / (|A| + |B|)``, can reach
     ``least`` only if the smaller set has at least ``least / (2 - least)`` times the larger one's
     size.  Templates are therefore looked up by the sizes they can match, and only those are
-    compared.  A passage counts for its best template, ties going to the first by name; of several
+    compared, and only if the passage has the words that tell the template's licence and version
+    from others.  A passage counts for its best template, ties going to the first by name; of several
     passages the best one is reported, ties going to the shortest and then the first in order of
     their characters.  NULL and empty texts match nothing; rows that share an id count as one.
     """
     spark = docs.sparkSession
     share = least / (2 - least)
-    templates = (spark.createDataFrame(TEMPLATES, "license string, template string")
-                 .select("license", _bigrams(_words(F.col("template"))).alias("pairs"))
+    templates = (spark.createDataFrame(TEMPLATES, "license string, telling string, template string")
+                 .select("license", F.filter(F.split("telling", ","), lambda t: t != "").alias("telling"), _bigrams(_words(F.col("template"))).alias("pairs"))
                  .withColumn("size", F.explode(F.sequence(F.ceil(F.size("pairs") * share - 1e-9), F.floor(F.size("pairs") / share + 1e-9)))))
     lines = F.split(F.col(text_col), r"\r?\n")
     paragraphs = F.filter(F.split(F.col(text_col), r"\r?\n[ \t]*\r?\n"), lambda p: p.contains("\n"))
@@ -71,15 +100,15 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                 .select("id", "passage", _words(F.col("passage")).alias("words")))
     # A set of word pairs is no larger than the text's word count less one.
     fewest = F.lit(templates.agg(F.min("size")).first()[0])
-    sized = (passages.where(F.size("words") > fewest).select("id", "passage", _bigrams(F.col("words")).alias("own"))
+    sized = (passages.where(F.size("words") > fewest).select("id", "passage", "words", _bigrams(F.col("words")).alias("own"))
              .withColumn("size", F.size("own").cast("long")))
     matches = F.expr("array_sort(found, (x, y) -> case when x.dice != y.dice then if(x.dice > y.dice, -1, 1) "
                      "when x.license != y.license then if(x.license < y.license, -1, 1) else 0 end)")
-    by_size = templates.groupBy("size").agg(F.collect_list(F.struct("license", "pairs")).alias("candidates"))
-    score = F.transform("candidates", lambda t: F.struct(t["license"].alias("license"), (
+    by_size = templates.groupBy("size").agg(F.collect_list(F.struct("license", "telling", "pairs")).alias("candidates"))
+    score = F.transform("candidates", lambda t: F.struct(t["license"].alias("license"), t["telling"].alias("telling"), (
         2.0 * F.size(F.array_intersect(F.col("own"), t["pairs"])) / (F.size("own") + F.size(t["pairs"]))).alias("dice")))
     return (sized.join(F.broadcast(by_size), "size")  # as many rows as sizes that a template can match
-            .withColumn("found", F.filter(score, lambda x: x["dice"] >= least)).where(F.size("found") > 0)
+            .withColumn("found", F.filter(score, lambda x: (x["dice"] >= least) & _tells(F.col("words"), x["telling"]))).where(F.size("found") > 0)
             .select(F.col("id").alias(id_col), matches[0].alias("best"), "passage")
             .groupBy(id_col, "best.license")
             .agg(F.max("best.dice").alias("dice"), F.min_by("passage", F.struct(-F.col("best.dice"), F.length("passage"), "passage")).alias("passage")))

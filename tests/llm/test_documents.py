@@ -100,6 +100,20 @@ def test_license_notices(spark):
     assert sorted((r.doc_id, r.license) for r in rows) == [(1, "MIT"), (2, "Apache-2.0"), (5, "BSD")]
 
 
+def test_licenses_are_told_from_their_relatives(spark):
+    gnu = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License "
+           "as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    work = "This work is licensed under a Creative Commons {} International License."
+    texts = {"GPL-2.0": gnu.format("General", 2), "GPL-3.0": gnu.format("General", 3), "AGPL-3.0": gnu.format("Affero General", 3),
+             "LGPL-2.1": gnu.format("Lesser General", 2.1), "CC-BY-4.0": work.format("Attribution 4.0"),
+             "CC-BY-SA-4.0": work.format("Attribution-ShareAlike 4.0"), "CC-BY-ND-4.0": work.format("Attribution-NoDerivatives 4.0"),
+             "Unlicense": "This is free and unencumbered software released into the public domain.",
+             "EPL-2.0": "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 "
+                        "which is available at https://www.eclipse.org/legal/epl-2.0/"}
+    rows = scan_licenses(table(spark, list(enumerate(texts.values())))).collect()
+    assert sorted((r.doc_id, r.license) for r in rows) == list(enumerate(texts))
+
+
 ODD = ["", " ", "  a  b ", "\n\n x\n", "日本語 テキスト 🙂\x00", "▁a ▁", "ab" * 3000, "the the  the", "\t a\r\n", "The theory of merges."]
 
 
