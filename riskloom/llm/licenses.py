@@ -5,6 +5,8 @@ Only DataFrame functions are used.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,10 +66,17 @@ def _words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
+def _pairs(words: Column) -> Column:
+    return F.zip_with(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))), F.slice(words, 2, F.size(words)),
+                      lambda a, b: F.concat_ws(" ", a, b))
+
+
 def _bigrams(words: Column) -> Column:
-    pairs = F.zip_with(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))), F.slice(words, 2, F.size(words)),
-                       lambda a, b: F.concat_ws(" ", a, b))
-    return F.array_distinct(pairs)
+    return F.array_distinct(_pairs(words))
+
+
+def _dice(own: Column, pairs: Column) -> Column:
+    return 2.0 * F.size(F.array_intersect(own, pairs)) / (F.size(own) + F.size(pairs))
 
 
 def _tells(words: Column, telling: Column) -> Column:
@@ -76,10 +85,57 @@ def _tells(words: Column, telling: Column) -> Column:
     return F.forall(telling, lambda t: F.contains(line, F.concat(F.lit(" "), t, F.lit(" "))))
 
 
+def _openings(share: float) -> list[tuple]:
+    """``(license, telling, pairs, pair, before, length)`` for the word pairs that can open a window.
+
+    A match has at least ``share`` of a template's pairs.  One of any set larger than the rest is
+    therefore in it, and the longest pairs, which tend to be the rarest, make up that set.
+    """
+    found = []
+    for name, telling, template in TEMPLATES:
+        words = re.findall("[a-z0-9]+", template.lower())
+        pairs = [f"{a} {b}" for a, b in zip(words, words[1:])]
+        distinct = sorted(set(pairs), key=lambda p: (-len(p), p))
+        rare = distinct[: int(len(distinct) * (1 - share) + 1e-9) + 1]
+        found += [(name, [t for t in telling.split(",") if t], distinct, p, i, len(words)) for i, p in enumerate(pairs) if p in rare]
+    return found
+
+
+def _promising(text: Column, openings: list[tuple]) -> Column:
+    """Whether a text has any of the word pairs without which no template matches."""
+    pairs = {x[3] for x in openings}
+    longer = {max(p.split(" "), key=len) for p in pairs}  # cheaper to look for, and most texts have none
+    return (F.arrays_overlap(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), F.lit(sorted(longer)))
+            & F.arrays_overlap(_pairs(_words(text)), F.lit(sorted(pairs))))
+
+
+def _inside(docs: DataFrame, openings: list[tuple], least: float) -> DataFrame:
+    """``(id, license, dice, passage)`` for windows of a template's length anywhere in ``text``."""
+    rare, reach = F.lit(sorted({x[3] for x in openings})), max(x[5] for x in openings)
+    plain = F.transform("parts", lambda w: F.regexp_replace(F.lower(w), r"[^\p{L}\p{N}]+", ""))
+    # A part is a word with all that follows it up to the next word.
+    parts = F.split(F.regexp_replace("text", r"^[^\p{L}\p{N}]+", ""), r"(?<=[^\p{L}\p{N}])(?=[\p{L}\p{N}])")
+    hits = F.filter(F.transform(_pairs(plain), lambda p, i: F.struct(p.alias("pair"), (i + 1).alias("at"))),
+                    lambda x: F.array_contains(rare, x["pair"]))
+    first = F.greatest(F.col("hit.at") - reach, F.lit(1))
+    near = (docs.select("id", parts.alias("parts"))
+            .select("id", "parts", F.explode(hits).alias("hit"))
+            .select("id", "hit.pair", (F.col("hit.at") - first + 1).alias("at"), F.slice("parts", first, 2 * reach).alias("parts")))
+    table = docs.sparkSession.createDataFrame(
+        openings, "license string, telling array<string>, pairs array<string>, pair string, before int, length int")
+    return (near.join(F.broadcast(table), "pair")
+            .withColumn("parts", F.slice("parts", F.greatest(F.col("at") - F.col("before"), F.lit(1)), F.col("length")))
+            .withColumn("words", plain).withColumn("dice", _dice(_bigrams(F.col("words")), F.col("pairs")))
+            .where((F.col("dice") >= least) & _tells(F.col("words"), F.col("telling")))
+            .select("id", "license", "dice", F.regexp_replace(F.concat_ws("", "parts"), r"\s[^\p{L}\p{N}]*$", "").alias("passage")))
+
+
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = 0.8) -> DataFrame:
     """``(id_col, license, dice, passage)`` for each document and licence, with the best passage.
 
-    Passages are the lines of a text and its paragraphs of several lines.
+    Passages are the lines of a text, its paragraphs of several lines, and windows of as many words
+    as a template has, wherever one of the template's rare word pairs occurs.  A notice is thus
+    found inside comments, too, and in the midst of a line.
 
     The Dice coefficient of two sets of word pairs, ``2 |A & B| / (|A| + |B|)``, can reach
     ``least`` only if the smaller set has at least ``least / (2 - least)`` times the larger one's
@@ -91,6 +147,8 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     spark = docs.sparkSession
     share = least / (2 - least)
+    openings = _openings(share)
+    docs = docs.where(_promising(F.col(text_col), openings))
     templates = (spark.createDataFrame(TEMPLATES, "license string, telling string, template string")
                  .select("license", F.filter(F.split("telling", ","), lambda t: t != "").alias("telling"), _bigrams(_words(F.col("template"))).alias("pairs"))
                  .withColumn("size", F.explode(F.sequence(F.ceil(F.size("pairs") * share - 1e-9), F.floor(F.size("pairs") / share + 1e-9)))))
@@ -105,10 +163,11 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     matches = F.expr("array_sort(found, (x, y) -> case when x.dice != y.dice then if(x.dice > y.dice, -1, 1) "
                      "when x.license != y.license then if(x.license < y.license, -1, 1) else 0 end)")
     by_size = templates.groupBy("size").agg(F.collect_list(F.struct("license", "telling", "pairs")).alias("candidates"))
-    score = F.transform("candidates", lambda t: F.struct(t["license"].alias("license"), t["telling"].alias("telling"), (
-        2.0 * F.size(F.array_intersect(F.col("own"), t["pairs"])) / (F.size("own") + F.size(t["pairs"]))).alias("dice")))
-    return (sized.join(F.broadcast(by_size), "size")  # as many rows as sizes that a template can match
-            .withColumn("found", F.filter(score, lambda x: (x["dice"] >= least) & _tells(F.col("words"), x["telling"]))).where(F.size("found") > 0)
-            .select(F.col("id").alias(id_col), matches[0].alias("best"), "passage")
-            .groupBy(id_col, "best.license")
-            .agg(F.max("best.dice").alias("dice"), F.min_by("passage", F.struct(-F.col("best.dice"), F.length("passage"), "passage")).alias("passage")))
+    score = F.transform("candidates", lambda t: F.struct(
+        t["license"].alias("license"), t["telling"].alias("telling"), _dice(F.col("own"), t["pairs"]).alias("dice")))
+    whole = (sized.join(F.broadcast(by_size), "size")  # as many rows as sizes that a template can match
+             .withColumn("found", F.filter(score, lambda x: (x["dice"] >= least) & _tells(F.col("words"), x["telling"])))
+             .where(F.size("found") > 0).select("id", matches[0].alias("best"), "passage").select("id", "best.license", "best.dice", "passage"))
+    inside = _inside(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), openings, least)
+    return (whole.unionByName(inside).groupBy(F.col("id").alias(id_col), "license")
+            .agg(F.max("dice").alias("dice"), F.min_by("passage", F.struct(-F.col("dice"), F.length("passage"), "passage")).alias("passage")))

@@ -114,6 +114,19 @@ def test_licenses_are_told_from_their_relatives(spark):
     assert sorted((r.doc_id, r.license) for r in rows) == list(enumerate(texts))
 
 
+def test_license_notices_inside_longer_passages(spark):
+    gpl = ["This program is free software: you can redistribute it and/or modify", "it under the terms of the GNU General Public License as published by",
+           "the Free Software Foundation, either version 3 of the License, or", "(at your option) any later version.", "",
+           "This program is distributed in the hope that it will be useful,", "but WITHOUT ANY WARRANTY; without even the implied warranty of",
+           "MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE."]
+    prose = "some words of prose " * 30
+    texts = [(1, "\n".join(f"# {x}" for x in gpl)), (2, "Released under the MIT License. Copyright 2021 Jane Doe."),
+             (3, f"{prose}released under the MIT License, {prose}"), (4, f"{prose}released under the counter, {prose}"), (5, None), (6, "")]
+    rows = {(r.doc_id, r.license): r for r in scan_licenses(table(spark, texts)).collect()}
+    assert sorted(rows) == [(1, "GPL-3.0"), (2, "MIT"), (3, "MIT")]
+    assert rows[2, "MIT"].passage == "Released under the MIT License." and rows[3, "MIT"].dice == 1
+
+
 ODD = ["", " ", "  a  b ", "\n\n x\n", "日本語 テキスト 🙂\x00", "▁a ▁", "ab" * 3000, "the the  the", "\t a\r\n", "The theory of merges."]
 
 
