@@ -18,9 +18,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Elements whose content is never text of the page.
-_SILENT = "script|style|noscript|template|textarea|svg|iframe|object|select|title|math"
+_SILENT = "script|style|noscript|template|textarea|iframe|object|select|title"
+#: Tags that end a drawing whose own end tag is missing, as in browsers.
+_AFTER_DRAWING = ("/p|b|big|blockquote|body|br|center|code|dd|div|dl|dt|em|embed|h[1-6]|head|hr|i|img|li|listing|menu|meta|nobr|ol|p|pre|"
+                  "ruby|s|small|span|strong|strike|sub|sup|table|tt|u|ul|var")
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<silent>{_SILENT})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</(?P=silent)\s*+>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<svg(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>"
+    rf"(?:(?<=/>)|.*?(?:</svg\s*+>|(?=<(?:{_AFTER_DRAWING})[\s/>])|\Z))"
+    rf"|<(?P<silent>{_SILENT})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</(?P=silent)\s*+>|\Z)"
     r"|<(?P<close>/?)(?P<name>[a-zA-Z][^\s/>]*+)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*+>",
     re.DOTALL | re.IGNORECASE)
 _ATTRIBUTE = re.compile(r"""([\w-]+)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)|(?<![\w-])(hidden)(?![\w-])""", re.IGNORECASE)

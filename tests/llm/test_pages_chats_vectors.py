@@ -31,6 +31,14 @@ def test_main_text_without_an_article_element():
     assert main_text(page) == f"{text} {text}"
 
 
+def test_drawings_and_formulas_take_no_text_with_them():
+    rest = "icon.</p><p>All the rest of it.</p></article>"
+    for drawing in ('<svg class="i"/>', "<svg><title>x</title><path d='M0'/></svg>", "<SVG/>"):
+        assert main_text(f"<article><p>A {drawing} {rest}") == "A icon. All the rest of it."
+    assert main_text(f"<article><p>A <svg><path/></p><p>{rest}") == "A icon. All the rest of it."
+    assert main_text(f"<article><p>A <math><mi>x</mi><mo>=</mo><mn>1</mn></math> <math/> {rest}") == "A x=1 icon. All the rest of it."
+
+
 def test_main_text_of_odd_pages():
     assert [main_text(x) for x in (None, "", "<!-- open", "<script>never closed", "</div></p>")] == [""] * 5
     assert isinstance(main_text("<div class='x>" * 2000), str)
