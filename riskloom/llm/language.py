@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.text import text_chunks
 
-#: Rows per language that the model is fitted on, on average; languages fitted at most.
-ROWS_PER_LANGUAGE, LANGUAGES = 700, 200
+#: Rows per language that the model is fitted on at most, on average.
+ROWS_PER_LANGUAGE = 700
 BUCKETS, DIMENSIONS, SIZES = 1 << 14, 16, (2, 3, 4)
 UNKNOWN = "und"
 #: Letters keep their (lower-cased) byte; every other ASCII byte counts as a word boundary.
@@ -124,7 +124,7 @@ def fit_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     every text gets ``und``.
     """
     known = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull() & F.col(id_col).isNotNull())
-    sizes = {r[0]: r[1] for r in known.groupBy(lang_col).count().orderBy(F.desc("count"), lang_col).limit(LANGUAGES).collect()}
+    sizes = {r[0]: r[1] for r in known.groupBy(lang_col).count().collect()}
     if not sizes:
         return LanguageModel([UNKNOWN], np.zeros((1, BUCKETS), np.float32), np.zeros(1), 1.0, 1.1)
     share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, ROWS_PER_LANGUAGE / n))])
@@ -134,7 +134,8 @@ def fit_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             .select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), shares_of(F.col(text_col)).alias("f"))
             .toArrow().sort_by([("id", "ascending"), ("lang", "ascending")]))
     languages = sorted(sizes)
-    target = np.array([languages.index(x) for x in rows["lang"].to_pylist()], int)
+    places = {x: k for k, x in enumerate(languages)}
+    target = np.array([places[x] for x in rows["lang"].to_pylist()], int)
     features = [(np.asarray(x["buckets"].values), np.asarray(x["shares"].values)) for x in rows["f"].combine_chunks()] if len(rows) else []
     return _descend(languages, features, target, epochs, np.random.default_rng(seed))
 
