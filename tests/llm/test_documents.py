@@ -9,6 +9,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
+from corpus_pipeline import one_of_each_group
 from riskloom.llm import queries
 from riskloom.llm.decontaminate import find_leaks
 from riskloom.llm.language import fit_language_model
@@ -185,6 +186,17 @@ def test_language_of_odd_texts(spark):
     assert fit_language_model(docs.limit(0)).languages == ["und"]
 
 
+def test_every_language_is_learned(spark):
+    docs = spark.createDataFrame([(i, f"word{i} text", f"l{i}") for i in range(205)], "doc_id long, text string, lang string")
+    assert len(fit_language_model(docs, epochs=1).languages) == 205
+
+
+def test_one_of_each_group_with_missing_and_repeated_ids(spark):
+    texts = [(1, "a b c"), (1, "a b c"), (1, "another text"), (2, "a b c"), (None, "x y z"), (None, "x y z"), (None, "a b c"), (3, "own words")]
+    rows = one_of_each_group(spark, table(spark, texts), "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in rows) == [(0, "x y z"), (1, "a b c"), (1, "another text"), (3, "own words")]
+
+
 def test_held_out_quality(spark):
     labels = spark.read.parquet(os.path.join(data_dir("sf0.01"), "labels.parquet"))
     rows = queries.document_quality(spark, data_dir("sf0.01")).join(labels, "doc_id").where("held_out")
