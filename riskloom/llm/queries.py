@@ -14,8 +14,10 @@ from riskloom.llm.ngram_join import ngram_components
 from riskloom.llm.pages import extract_text
 from riskloom.llm.pieces import encode_pieces
 from riskloom.llm.quality import fit_quality_model
+from riskloom.llm.recipes import exact_duplicates
 from riskloom.llm.token_counts import section_token_counts
 from riskloom.llm.topk import top_k
+from riskloom.llm.whitening import whiten
 from riskloom.sources.tables import read_table
 
 
@@ -84,3 +86,13 @@ def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     pages = read_table(spark, base_dir, "pages")
     return (pages.select("page_id", "url", extract_text(F.col("html")).alias("text"))
             .withColumn("n_chars", F.length("text").cast("long")))
+
+
+def document_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which documents are exact copies but for white space, and which of each group stays?"""
+    return exact_duplicates(read_table(spark, base_dir, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The embedding vectors on the sixteen strongest components of their distinct values."""
+    return whiten(read_table(spark, base_dir, "embeddings"))
