@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.llm.groups import join_groups
 from riskloom.llm.storage import written
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -42,14 +43,11 @@ def exact_duplicates(docs: DataFrame, code: Callable[[Column], Column] = F.xxhas
         F.transform("chunks", lambda c: code(c)).alias("recipe"),
         F.filter("chunks", lambda c: code(c).isin(shared)).alias("spelt")), "recipes")
     order = F.struct(-F.col("chars"), F.col("doc_id").isNull(), F.col("doc_id"))
-    groups = (recipes.groupBy("recipe", "spelt")
-              .agg(F.count("*").alias("group_size"), F.min_by(F.struct("doc_id", "chars"), order).alias("keep"))
-              .where("group_size > 1"))
-    alone = F.col("group_size").isNull()
-    return recipes.join(groups, ["recipe", "spelt"], "left").select(
-        "doc_id", F.when(alone, F.col("doc_id")).otherwise(F.col("keep.doc_id")).alias("keep_id"),
-        F.coalesce("group_size", F.lit(1)).alias("group_size"),
-        (alone | (F.col("doc_id").eqNullSafe(F.col("keep.doc_id")) & (F.col("chars") == F.col("keep.chars")))).alias("kept"),
+    groups = written(recipes.groupBy("recipe", "spelt").agg(
+        F.count("*").alias("group_size"), F.min_by(F.struct("doc_id", "chars"), order).alias("keep")), "groups")
+    return join_groups(recipes, groups, ["recipe", "spelt"], "group_size").select(
+        "doc_id", F.col("keep.doc_id").alias("keep_id"), "group_size",
+        (F.col("doc_id").eqNullSafe(F.col("keep.doc_id")) & (F.col("chars") == F.col("keep.chars"))).alias("kept"),
         "text_sha256")
 
 

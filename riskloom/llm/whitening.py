@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.llm.groups import join_groups
 from riskloom.llm.storage import written
 
 #: A component whose variance is below this share of the largest one is noise and left out.
@@ -42,11 +43,11 @@ def whiten(vectors: DataFrame, components: int = 16, weigh_copies: bool = False,
         entry, lambda c: F.coalesce((F.abs(c) < LIMIT) & ~F.isnan(c), F.lit(False)))
     rows = vectors.where(usable).select(
         "vec_id", F.transform(entry, lambda c: F.floor(c.cast("double") * steps) + shift).alias("x"))
-    weight = F.count("*") if weigh_copies else F.lit(1).cast("long")
-    distinct = written(rows.groupBy("x").agg(weight.alias("weight")), "vectors")
+    distinct = written(rows.groupBy("x").agg(F.count("*").alias("copies")), "vectors")
     lengths = distinct.groupBy(F.size("x").alias("size")).count().orderBy(F.desc("count"), F.desc("size")).first()
     size = lengths.size if lengths else 1
-    distinct = distinct.where(F.size("x") == size)
+    weight = F.col("copies") if weigh_copies else F.lit(1).cast("long")
+    distinct = distinct.where(F.size("x") == size).withColumn("weight", weight)
     n, sums = _sums(distinct, "x", size)
     values, axes = np.linalg.eigh(_covariance(distinct, "x", n, sums))
     order = np.argsort(-values)[:components]
@@ -59,16 +60,16 @@ def whiten(vectors: DataFrame, components: int = 16, weigh_copies: bool = False,
             far = x * n - sums
             square, rough = (far * far).sum(axis=1), (far.astype(float) ** 2).sum(axis=1)
             yield pa.record_batch([
-                batch.column("x"), batch.column("weight"), pa.array(square, mask=rough > 2.0 ** 62.99),
-                _lists(far / n @ scaled)], ["x", "weight", "deviation", "whitened"])
+                *(batch.column(c) for c in ("x", "copies", "weight")), pa.array(square, mask=rough > 2.0 ** 62.99),
+                _lists(far / n @ scaled)], ["x", "copies", "weight", "deviation", "whitened"])
 
-    whitened = written(distinct.mapInArrow(project, "x array<long>, weight long, deviation long, whitened array<double>"), "whitened")
+    whitened = written(distinct.mapInArrow(project, "x array<long>, copies long, weight long, deviation long, whitened array<double>"), "whitened")
     error = 0.0
     if len(order):
         _, total = _sums(whitened, "whitened", len(order))
         error = float(np.abs(_covariance(whitened, "whitened", n, total) - np.eye(len(order))).max())
     share = F.array(*[F.lit(float(v)) for v in values[order] / max(values.sum(), 1e-300)]).cast("array<double>")
-    return (rows.join(whitened, "x")
+    return (join_groups(rows, whitened, ["x"], "copies")
             .select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
             .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(n).cast("long").alias("n"), "deviation", "whitened",
                     F.get(share, F.col("at")).alias("explained"), F.lit(error).alias("identity_error")))
