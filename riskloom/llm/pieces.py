@@ -28,7 +28,7 @@ MATRIX_WIDTH = 22
 #: Ways to cut a unit that a task keeps, and their pieces.
 CACHED_UNITS, CACHED_PIECES = 1 << 20, 1 << 23
 #: Bytes of text encoded together.
-ENCODED_BYTES = 1 << 22
+ENCODED_BYTES = 1 << 20
 _NEVER = np.int32(2 ** 31 - 1)
 
 
