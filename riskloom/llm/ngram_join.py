@@ -90,6 +90,16 @@ def _ranks(found: np.ndarray, ranked: np.ndarray) -> np.ndarray:
     return np.where(ranked["shingle"][at] == found, ranked["place"][at], -1)
 
 
+def _by_byte(entries: np.ndarray) -> bytes:
+    """All first bytes of the entries, then all second ones and so on, which compresses far better."""
+    return entries.view(np.uint8).reshape(-1, _ENTRY.itemsize).T.tobytes()
+
+
+def _from_bytes(blob: bytes) -> np.ndarray:
+    """The entries that ``_by_byte`` laid out."""
+    return np.ascontiguousarray(np.frombuffer(blob, np.uint8).reshape(_ENTRY.itemsize, -1).T).view(_ENTRY).ravel()
+
+
 def _prefixes(width: int, percent: int, ranked, buckets: int):
     """The first n-grams of every distinct set in the global order, packed by bucket.
 
@@ -99,12 +109,12 @@ def _prefixes(width: int, percent: int, ranked, buckets: int):
 
     def packed(entries: list[np.ndarray], homes: list[np.ndarray]) -> pa.RecordBatch:
         entries, homes = np.concatenate(entries), np.concatenate(homes)
-        order = np.argsort(homes, kind="stable")
+        order = np.lexsort((entries["shingle"], homes))
         entries, homes = entries[order], homes[order]
         cuts = np.flatnonzero(np.append(True, homes[1:] != homes[:-1]))
         ends = np.append(cuts[1:], len(homes))
         return pa.RecordBatch.from_arrays(
-            [pa.array(homes[cuts]), pa.array([entries[a:b].tobytes() for a, b in zip(cuts, ends)], pa.binary())],
+            [pa.array(homes[cuts]), pa.array([_by_byte(entries[a:b]) for a, b in zip(cuts, ends)], pa.binary())],
             names=["bucket", "entries"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,7 +157,7 @@ def _shared(buckets: int):
 
     def run(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blobs = [x.as_py() for batch in batches for x in batch.column("entries")]
-        rows = np.frombuffer(b"".join(blobs), _ENTRY)
+        rows = np.concatenate([_from_bytes(b) for b in blobs])
         rows = rows[np.lexsort((rows["node"], rows["shingle"]))]
         same = rows["shingle"][1:] == rows["shingle"][:-1]
         rows = rows[np.append(True, ~(same & (rows["node"][1:] == rows["node"][:-1])))]
@@ -278,7 +288,7 @@ def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     rest = written(
         left.join(right, "shingle").where("root_a != root_b and (root_b = main or a < b)").where(fits)
         .select("a", "b", "size_a", "size_b").distinct()
-        .join(to_pivot.select("a", "b"), ["a", "b"], "left_anti"), "ngram-pairs")
+        .join(to_pivot.select("a", "b").union(to_pivot.select("b", "a")), ["a", "b"], "left_anti"), "ngram-pairs")
     rest = _likely(rest, entries, percent)
     if not rest.isEmpty():
         more = written(_verified(rest, fragments_of(rest), percent), "ngram-links")
