@@ -26,7 +26,7 @@ SPACE, BREAK = 0x20, 0x0A
 #: take at most 3 * (22 - 1) candidates, so that 64 bits can tell which of these are skipped.
 MATRIX_WIDTH = 22
 #: Ways to cut a unit that a task keeps, and their pieces.
-CACHED_UNITS, CACHED_PIECES = 1 << 20, 1 << 23
+CACHED_UNITS, CACHED_PIECES = 1 << 18, 1 << 21
 #: Bytes of text encoded together.
 ENCODED_BYTES = 1 << 20
 _NEVER = np.int32(2 ** 31 - 1)
