@@ -13,6 +13,7 @@ in different components are compared, so a group of near copies never expands in
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -91,13 +92,13 @@ def _ranks(found: np.ndarray, ranked: np.ndarray) -> np.ndarray:
 
 
 def _by_byte(entries: np.ndarray) -> bytes:
-    """All first bytes of the entries, then all second ones and so on, which compresses far better."""
-    return entries.view(np.uint8).reshape(-1, _ENTRY.itemsize).T.tobytes()
+    """The entries compressed: all first bytes, then all second ones and so on, which packs far better."""
+    return zlib.compress(entries.view(np.uint8).reshape(-1, _ENTRY.itemsize).T.tobytes(), 1)
 
 
 def _from_bytes(blob: bytes) -> np.ndarray:
-    """The entries that ``_by_byte`` laid out."""
-    return np.ascontiguousarray(np.frombuffer(blob, np.uint8).reshape(_ENTRY.itemsize, -1).T).view(_ENTRY).ravel()
+    """The entries that ``_by_byte`` compressed."""
+    return np.ascontiguousarray(np.frombuffer(zlib.decompress(blob), np.uint8).reshape(_ENTRY.itemsize, -1).T).view(_ENTRY).ravel()
 
 
 def _prefixes(width: int, percent: int, ranked, buckets: int):
