@@ -75,15 +75,16 @@ def latest_per_entity(rows: DataFrame, feats: Sequence[str]) -> DataFrame:
     return best.select("entity_id", "_row.*")
 
 
-def online_records(table: str, rows: DataFrame) -> DataFrame:
+def online_records(table: str, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The latest row of each entity as an online record; ``keep`` carries extra columns."""
     feats = FEATURES[table]
-    best = latest_per_entity(rows, feats)
+    best = latest_per_entity(rows, [*feats, *keep])
     return best.select(
         F.lit(table).alias("feature_table"),
         "entity_id",
         F.concat(F.lit(table + ":"), F.col("entity_id")).alias("online_key"),
         "event_timestamp",
-        F.to_json(F.struct(*feats), {"ignoreNullFields": "false"}).alias("features"),
+        F.to_json(F.struct(*feats), {"ignoreNullFields": "false"}).alias("features"), *keep,
     )
 
 

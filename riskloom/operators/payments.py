@@ -32,7 +32,7 @@ SCORE_COLUMNS = [
 ]
 
 
-def attach_payment_buckets(payments: DataFrame) -> DataFrame:
+def attach_payment_buckets(payments: DataFrame, merchants: DataFrame | None = None) -> DataFrame:
     users = buckets.attach_buckets(payments, "user_id", "1h", [
         ("1h", buckets.transactions_1hr(payments), ["transaction_count_1hr"]),
         ("24h", buckets.transactions_24hr(payments), [
@@ -44,7 +44,8 @@ def attach_payment_buckets(payments: DataFrame) -> DataFrame:
         ]),
     ])
     return buckets.attach_buckets(users, "merchant_name", "24h", [
-        ("24h", buckets.merchants_24hr(payments), ["merchant_transaction_count_24hr"]),
+        ("24h", buckets.merchants_24hr(payments) if merchants is None else merchants,
+         ["merchant_transaction_count_24hr"]),
     ])
 
 
@@ -116,10 +117,12 @@ def score_payment_rules(df: DataFrame) -> DataFrame:
     return df.withColumns(decisions(F.col("composite_fraud_score")))
 
 
-def score_transactions(payments: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def score_transactions(payments: DataFrame, keep: Sequence[str] = (),
+                       merchants: DataFrame | None = None) -> DataFrame:
     """Bucket features and fraud scores, one row per (deduplicated) payment.
 
-    ``keep`` names extra input columns to carry through.
+    ``keep`` names extra input columns to carry through.  ``merchants`` gives the merchants' daily
+    payment counts where ``payments`` holds only some users' payments.
     """
     keep = [c for c in keep if c not in SCORE_COLUMNS]
-    return score_payment_rules(attach_payment_buckets(payments)).select(*SCORE_COLUMNS, *keep)
+    return score_payment_rules(attach_payment_buckets(payments, merchants)).select(*SCORE_COLUMNS, *keep)

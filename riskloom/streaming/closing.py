@@ -55,11 +55,11 @@ CLAIM_SCORES = {"claim_scores": ClosingTable("claim", "24h", claim_rules.score_c
 TYPED = {"claim": "claim_events", "payment": "payment_events", "reading": "device_readings"}
 
 
-def log_events(batch: DataFrame) -> dict[str, DataFrame]:
-    """The valid events of message-log envelopes, by kind."""
+def log_events(batch: DataFrame, whole: bool = False) -> dict[str, DataFrame]:
+    """The valid events of message-log envelopes, by kind; ``whole`` keeps the fields that no score needs."""
     parsed = message_log.parse_messages(batch)
-    return {kind: message_log.typed_events(parsed, kind).select(*tables.COLUMNS[table], *message_log.MESSAGE_KEY)
-            for kind, table in TYPED.items()}
+    typed = {kind: message_log.typed_events(parsed, kind) for kind in TYPED}
+    return typed if whole else {kind: df.select(*tables.COLUMNS[TYPED[kind]], *message_log.MESSAGE_KEY) for kind, df in typed.items()}
 
 
 def claim_rows(batch: DataFrame) -> dict[str, DataFrame]:
