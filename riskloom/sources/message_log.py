@@ -19,6 +19,8 @@ MESSAGE_KEY = ["topic", "partition", "offset"]
 # ISO-8601 date-time, zone-less or with a trailing Z.
 ISO_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z?$"
 
+END_MARK = "end of message"
+
 
 def distinct_messages(envelopes: DataFrame) -> DataFrame:
     """One row per message; rows equal in topic, partition and offset are copies."""
@@ -40,15 +42,16 @@ def parse_messages(envelopes: DataFrame) -> DataFrame:
     text = F.when(F.is_valid_utf8(F.col("value")), F.decode(F.col("value"), "UTF-8"))
     df = envelopes.withColumn("_text", text)
     df = df.withColumns({
-        # As the only element of an array, so that text after the object makes it unreadable.
-        "_all": F.from_json(F.concat(F.lit("["), F.col("_text"), F.lit("]")),
+        # In an array before an end mark, which is out of place or missing if text follows the object.
+        "_all": F.from_json(F.concat(F.lit("["), F.col("_text"), F.lit(f',{{"amount":"{END_MARK}"}}]')),
                             T.ArrayType(schemas.PRESENCE), {"allowSingleQuotes": "false"}),
         "payload": F.from_json(F.col("_text"), schemas.PAYLOAD),
     })
     df = df.withColumns({"_keys": F.json_object_keys(F.col("_text")), "_raw": F.get("_all", F.lit(0))})
     raw, pay = F.col("_raw"), F.col("payload")
     # json_object_keys is NULL unless the text starts with a well-formed JSON object.
-    readable = F.coalesce(F.col("_keys").isNotNull() & raw.isNotNull() & (F.size("_all") == 1), F.lit(False))
+    readable = F.coalesce(F.col("_keys").isNotNull() & raw.isNotNull() & (F.size("_all") == 2)
+                          & (F.get("_all", F.lit(1))["amount"] == END_MARK), F.lit(False))
 
     def given(field: str) -> Column:
         """The field's JSON value as text; NULL when absent or JSON null."""

@@ -128,3 +128,12 @@ def test_encoded_messages_stand_in_an_envelope_table(spark):
         "financial-transactions": tables.read_table(spark, base, "payment_events").count(),
         "iot-telemetry": tables.read_table(spark, base, "device_readings").count(),
     }
+
+
+def test_text_after_the_object_makes_a_message_unreadable(spark):
+    claim = ('{"timestamp":"2024-12-10T00:00:00","event_type":"insurance_claim","claim_id":"c","user_id":"u",'
+             '"claim_type":"auto","claim_amount":5,"risk_score":0.1}')
+    tails = ["", " \n", "]", "] anything", "}", ",{}", ",{}]", " x"]  # made-up damage
+    log = spark.createDataFrame([(None, bytearray((claim + t).encode()), "t", 0, i, None) for i, t in enumerate(tails)], schemas.ENVELOPE)
+    found = {r.offset: r.status for r in message_log.parse_messages(log).select("offset", "status").collect()}
+    assert [found[i] for i in range(len(tails))] == ["valid"] * 2 + ["rejected"] * 6
