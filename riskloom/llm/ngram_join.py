@@ -190,20 +190,17 @@ def _fragments(width: int, ranked):
     return run
 
 
-def _likely(pairs: DataFrame, entries: DataFrame, percent: int) -> DataFrame:
-    """The pairs that can still reach the threshold, given the overlap of their prefixes.
+def _reaching(shared: DataFrame, percent: int) -> DataFrame:
+    """The pairs that can still reach the threshold, from one row for each common n-gram of their prefixes.
 
     Past the shorter prefix's end, and past the last common n-gram, at most all the rest of a set
     can be common.
     """
-    left = entries.select(F.col("node").alias("a"), "shingle", F.col("place").alias("place_a"))
-    right = entries.select(F.col("node").alias("b"), "shingle", F.col("place").alias("place_b"))
     rest = f"greatest(size_a, size_b) * {percent} div 100"
-    return written(
-        pairs.join(left, "a").join(right, ["b", "shingle"]).groupBy("a", "b", "size_a", "size_b")
-        .agg(F.count("*").alias("common"), F.max("place_a").alias("last_a"), F.max("place_b").alias("last_b"))
-        .where(f"(100 + {percent}) * (common + least({rest}, size_a - last_a - 1, size_b - last_b - 1)) >= {percent} * (size_a + size_b)")
-        .select("a", "b", "size_a", "size_b"), "ngram-pairs")
+    return (shared.groupBy("a", "b", "size_a", "size_b")
+            .agg(F.count("*").alias("common"), F.max("place_a").alias("last_a"), F.max("place_b").alias("last_b"))
+            .where(f"(100 + {percent}) * (common + least({rest}, size_a - last_a - 1, size_b - last_b - 1)) >= {percent} * (size_a + size_b)")
+            .select("a", "b", "size_a", "size_b"))
 
 
 def _verified(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
@@ -260,7 +257,9 @@ def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         .selectExpr("pivot.node as a", "node as b", "pivot.size as size_a", "size as size_b",
                     "pivot.place as place_a", "place as place_b")
         .where(fits).select("a", "b", "size_a", "size_b").distinct(), "ngram-pairs")
-    likely = _likely(to_pivot, entries, percent)
+    of_a = entries.selectExpr("node as a", "shingle", "place as place_a")
+    of_b = entries.selectExpr("node as b", "shingle", "place as place_b")
+    likely = written(_reaching(to_pivot.join(of_a, "a").join(of_b, ["b", "shingle"]), percent), "ngram-pairs")
 
     keepers = sets.where("node is not null").groupBy("node").agg(F.min("id").alias("id"))
 
@@ -275,22 +274,24 @@ def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     roots = written(connected_components(links), "ngram-roots")
 
     # Then the pairs that share an n-gram and are still in different components.  One of the two
-    # is outside the pivot's component.  Where only two sets have an n-gram, nothing is left to do.
-    main = written(pivots.where("n > 2").select("shingle", F.col("pivot.node").alias("node")).join(roots, "node", "left")
+    # is outside the pivot's component.  Each n-gram that such a pair shares gives one row, so the
+    # rows themselves count the overlap of the prefixes.
+    main = written(pivots.select("shingle", F.col("pivot.node").alias("node")).join(roots, "node", "left")
                    .select("shingle", F.coalesce("root", "node").alias("main")), "ngram-main")
     placed = written(entries.join(main, "shingle").join(roots, "node", "left")
                      .select("shingle", "node", "size", "place", "main", F.coalesce("root", "node").alias("root")),
                      "ngram-placed")
     outside = placed.where("root != main")
     busy = written(outside.select("shingle").distinct(), "ngram-open")
-    left = outside.selectExpr("shingle", "node as a", "size as size_a", "place as place_a", "root as root_a")
+    left = outside.selectExpr("shingle", "struct(node, size, place) as x", "root as root_x")
     right = (placed.join(busy, "shingle", "left_semi")
-             .selectExpr("shingle", "node as b", "size as size_b", "place as place_b", "root as root_b", "main"))
-    rest = written(
-        left.join(right, "shingle").where("root_a != root_b and (root_b = main or a < b)").where(fits)
-        .select("a", "b", "size_a", "size_b").distinct()
-        .join(to_pivot.select("a", "b").union(to_pivot.select("b", "a")), ["a", "b"], "left_anti"), "ngram-pairs")
-    rest = _likely(rest, entries, percent)
+             .selectExpr("shingle", "struct(node, size, place) as y", "root as root_y", "main"))
+    shared = (left.join(right, "shingle").where("root_x != root_y and (root_y = main or x.node < y.node)")
+              .where(f"100 * least(x.size, y.size) >= {percent} * greatest(x.size, y.size)")
+              .selectExpr("least(x, y) as x", "greatest(x, y) as y")
+              .selectExpr("x.node as a", "y.node as b", "x.size as size_a", "y.size as size_b", "x.place as place_a", "y.place as place_b"))
+    judged = to_pivot.select("a", "b").union(to_pivot.select("b", "a"))
+    rest = written(_reaching(shared, percent).join(judged, ["a", "b"], "left_anti"), "ngram-pairs")
     if not rest.isEmpty():
         more = written(_verified(rest, fragments_of(rest), percent), "ngram-links")
         roots = written(connected_components(links.union(more)), "ngram-roots")
