@@ -22,13 +22,15 @@ _SILENT = "script|style|noscript|template|textarea|iframe|object|select|title"
 #: Tags that end a drawing whose own end tag is missing, as in browsers.
 _AFTER_DRAWING = ("/p|b|big|blockquote|body|br|center|code|dd|div|dl|dt|em|embed|h[1-6]|head|hr|i|img|li|listing|menu|meta|nobr|ol|p|pre|"
                   "ruby|s|small|span|strong|strike|sub|sup|table|tt|u|ul|var")
+#: The rest of a tag.  A quote opens a value only right after the equals sign.
+_REST = r"""(?:=\s*+(?:"[^"]*"|'[^']*'|[^\s>"'][^\s>]*+)|[^>])*+"""
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<svg(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>"
+    rf"<!--.*?(?:-->|\Z)|<svg(?=[\s/>]){_REST}>"
     rf"(?:(?<=/>)|.*?(?:</svg\s*+>|(?=<(?:{_AFTER_DRAWING})[\s/>])|\Z))"
-    rf"|<(?P<silent>{_SILENT})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</(?P=silent)\s*+>|\Z)"
-    r"|<(?P<close>/?)(?P<name>[a-zA-Z][^\s/>]*+)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*+>",
+    rf"|<(?P<silent>{_SILENT})\b{_REST}>.*?(?:</(?P=silent)\s*+>|\Z)"
+    rf"|<(?P<close>/?)(?P<name>[a-zA-Z][^\s/>]*+)(?P<attributes>{_REST})>|<[!?/][^>]*+>",
     re.DOTALL | re.IGNORECASE)
-_ATTRIBUTE = re.compile(r"""([\w-]+)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)|(?<![\w-])(hidden)(?![\w-])""", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>"'][^\s>]*))?""")
 #: Elements that hold blocks, elements that are blocks, and elements with no end tag.
 _CONTAINERS = set("html head body main article section div nav header footer aside form ul ol dl table tbody thead tfoot "
                   "tr blockquote figure dialog details fieldset menu address button label".split())
@@ -43,7 +45,9 @@ _BOILERPLATE = set("ad ads advert adverts advertisement advertising sponsor spon
                    "related recommended newsletter subscribe subscription signup login widget pagination pager tags "
                    "copyright disclaimer contentinfo complementary search skip".split())
 _CONTENT = set("article content entry story post body main text".split())
-_JOINED, _TOGETHER = 1.0, 0.5  # smoothness between neighbours, and towards the container
+#: Elements that hold a whole page or article.
+_WHOLE = set("html body main article".split())
+_JOINED, _APART, _TOGETHER = 1.5, 0.25, 0.5  # smoothness between neighbours of one container and of two, and towards the container
 
 
 @dataclass
@@ -56,14 +60,19 @@ class Block:
 def _evidence_of(name: str, attributes: str, inside_article: bool) -> float:
     """What an element's name, classes, id, role and visibility say about the text in it."""
     found = _BY_ELEMENT.get(name, 0.0)
-    if name == "header":
-        found = 0.0 if inside_article else -9.0
-    for key, value, hidden in _ATTRIBUTE.findall(attributes):
+    if name in ("header", "article") and inside_article:
+        found = 0.0
+    elif name == "header":
+        found = -9.0
+    for key, value in _ATTRIBUTE.findall(attributes):
         key, value = key.lower(), value.strip("\"'")
-        if hidden or key == "aria-hidden" and value == "true" or key == "style" and re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value):
+        if key == "hidden" or key == "aria-hidden" and value == "true" or key == "style" and re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value):
             return -20.0
         if key in ("class", "id", "role"):
-            words = set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", value).lower()))
+            names = [set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", x).lower())) for x in value.split()]
+            if name in _WHOLE:  # names such as comments-open or no-sidebar tell of the page, not of this text
+                names = [x for x in names if x <= _BOILERPLATE | _CONTENT]
+            words = set().union(*names)
             if words & _BOILERPLATE:
                 found -= 9.0
             elif words & _CONTENT:
@@ -81,6 +90,7 @@ def blocks(page: str) -> tuple[list[Block], list[int]]:
     parents, stack = [-1], [("", 0.0, 0)]  # open containers: name, evidence so far, number
     parts: list[str] = []
     linked, in_link, at = 0, False, 0
+    own: tuple[float, int] | None = None  # evidence and number of a block element that tells of itself
 
     def close() -> None:
         nonlocal linked
@@ -90,7 +100,7 @@ def blocks(page: str) -> tuple[list[Block], list[int]]:
             share = min(1.0, linked / len(text))
             words = text.count(" ") + 1
             wording = min(words, 40) / 20 + 0.5 * (text[-1] in ".!?:;\"”»…") - 3.0 * share * (share > 0.5)
-            found.append(Block(text, stack[-1][1] + wording, stack[-1][2]))
+            found.append(Block(text, stack[-1][1] + wording + (own[0] if own else 0.0), own[1] if own else stack[-1][2]))
         linked = 0
 
     for m in _TOKEN.finditer(page):
@@ -103,9 +113,14 @@ def blocks(page: str) -> tuple[list[Block], list[int]]:
             in_link = not m["close"]
         elif name in _BLOCKS:
             close()
+            if name not in _VOID:
+                told = 0.0 if m["close"] else _evidence_of(name, m["attributes"], True)
+                own = (told, len(parents)) if told else None
+                if own:
+                    parents.append(stack[-1][2])
         elif name in _CONTAINERS:
             close()
-            in_link = False
+            in_link, own = False, None
             if m["close"]:
                 depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), 0)
                 del stack[depth or len(stack):]
@@ -124,7 +139,7 @@ def least_cut(content: list[float], boilerplate: list[float], edges: list[tuple[
     """Which nodes the cheapest labelling calls content.
 
     A node pays ``boilerplate`` if labelled so and ``content`` otherwise; an edge pays if its
-    ends differ.  Augments shortest paths; ties go to boilerplate.
+    ends differ.  Fills all shortest paths at a time (Dinic's method); ties go to boilerplate.
     """
     n = len(content)
     source, sink = n, n + 1
@@ -140,24 +155,38 @@ def least_cut(content: list[float], boilerplate: list[float], edges: list[tuple[
         join(i, sink, content[i] - through, 0.0)
     for a, b, cost in edges:
         join(a, b, cost, cost)
+    nexts = [list(x) for x in room]
     while True:
-        before, queue = {source: source}, deque([source])
-        while queue and sink not in before:
+        level, queue = {source: 0}, deque([source])
+        while queue:
             a = queue.popleft()
             for b, left in room[a].items():
-                if left > 1e-9 and b not in before:
-                    before[b] = a
+                if left > 1e-9 and b not in level:
+                    level[b] = level[a] + 1
                     queue.append(b)
-        if sink not in before:
-            return [i in before for i in range(n)]
-        path, b = [], sink
-        while b != source:
-            path.append((before[b], b))
-            b = before[b]
-        flow = min(room[a][b] for a, b in path)
-        for a, b in path:
-            room[a][b] -= flow
-            room[b][a] += flow
+        if sink not in level:
+            return [i in level for i in range(n)]
+        at, path = [0] * (n + 2), [source]
+        while path:  # all shortest paths in one sweep
+            a = path[-1]
+            if a == sink:
+                flow = min(room[x][y] for x, y in zip(path, path[1:]))
+                full = len(path)
+                for k in range(len(path) - 1, 0, -1):
+                    room[path[k - 1]][path[k]] -= flow
+                    room[path[k]][path[k - 1]] += flow
+                    if room[path[k - 1]][path[k]] <= 1e-9:
+                        full = k
+                del path[full:]
+                continue
+            while at[a] < len(nexts[a]) and not (level.get(nexts[a][at[a]]) == level[a] + 1 and room[a][nexts[a][at[a]]] > 1e-9):
+                at[a] += 1
+            if at[a] < len(nexts[a]):
+                path.append(nexts[a][at[a]])
+            else:
+                path.pop()
+                if path:
+                    at[path[-1]] += 1
 
 
 def main_text(page: str | None) -> str:
@@ -174,7 +203,7 @@ def main_text(page: str | None) -> str:
         if i and found[i - 1].container == block.container:
             edges.append((i - 1, i, _JOINED))
         elif i:
-            edges.append((i - 1, i, _JOINED / 4))
+            edges.append((i - 1, i, _APART))
     for container, home in list(used.items()):
         if parents[container] in used:
             edges.append((home, used[parents[container]], _TOGETHER / 2))
