@@ -24,6 +24,8 @@ TEMPLATES = [
         is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."""),
     ("BSD", "", """Redistribution and use in source and binary forms, with or without modification, are permitted
         provided that the following conditions are met:"""),
+    ("BSD-3-Clause", "", """Neither the name of the copyright holder nor the names of its contributors may be used to endorse or
+        promote products derived from this software without specific prior written permission."""),
     ("BSD", "bsd", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
     ("Apache-2.0", "apache,2 0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "apache,2 0", """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this
@@ -59,6 +61,18 @@ for _code, _name in (
             (f"CC-{_code}-{_version}", f"{_name} {_version}".lower().replace("-", " ").replace(".", " "),
              f"This work is licensed under a Creative Commons {_name} {_version} {_area} License."),
         ]
+TEMPLATES += [("CC0-1.0", "cc0 1 0", f"Licensed under CC0 1.0{_rest}.") for _rest in ("", " Universal", " Universal Public Domain Dedication")]
+#: Short names in running text.
+for _id, _names in (
+        ("MIT", "MIT"), ("ISC", "ISC"), ("Apache-2.0", "Apache 2.0,Apache-2.0"), ("MPL-2.0", "MPL 2.0,MPLv2"), ("BSD-2-Clause", "BSD 2-Clause,2-Clause BSD"),
+        ("BSD-3-Clause", "BSD 3-Clause,3-Clause BSD"), ("GPL-2.0", "GPLv2,GPL v2,GPL 2.0"), ("GPL-3.0", "GPLv3,GPL v3,GPL 3.0"),
+        ("AGPL-3.0", "AGPLv3,AGPL v3,AGPL 3.0"), ("LGPL-2.1", "LGPLv2.1,LGPL v2.1,LGPL 2.1"), ("LGPL-3.0", "LGPLv3,LGPL v3,LGPL 3.0")):
+    for _name in _names.split(","):
+        _telling = _name.lower().replace("-", " ").replace(".", " ")
+        TEMPLATES += [(_id, _telling, f"Licensed under the {_name}."), (_id, _telling, f"Licensed under the {_name} license.")]
+#: The line that names a file's licence by its identifier.
+for _id in sorted({x[0] for x in TEMPLATES} - {"BSD"} | {"BSD-2-Clause"}):
+    TEMPLATES.append((_id, f"identifier {_id}".lower().replace("-", " ").replace(".", " "), f"SPDX-License-Identifier: {_id}"))
 
 
 def _words(text: Column) -> Column:
