@@ -2,7 +2,8 @@
 
 The benchmark items form an inverted index, and every passage of every training text queries it.
 An item's term weights are its BM25 weights divided by their sum, so a passage that holds the
-whole item scores 1, whatever the item's length.
+whole item scores 1, whatever the item's length.  Term weights come from the whole benchmark, and
+passages are as long as suits each item, so one item's matches don't hang on how the rest are stored.
 """
 
 from __future__ import annotations
@@ -10,14 +11,18 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections import Counter
+from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.text import PUNCTUATION, run_hashes, text_chunks, words
 
+#: Words in the shortest stretch of text that items are looked for in.
+SHORTEST = 32
 #: Items in one broadcast index; a larger benchmark is searched index by index.
 INDEX_ITEMS = 20_000
 #: BM25 saturation and length constants; postings that share one maximum.
@@ -46,29 +51,44 @@ def _pairs(terms: np.ndarray) -> set:
     return set(zip(terms, terms[1:])) if len(terms) > 1 else set(terms)
 
 
+class Benchmark:
+    """How many items there are, how long they are on average, and how many have each term."""
+
+    def __init__(self):
+        self.items, self.words, self.spread = 0, 0, Counter()
+
+    def add(self, texts: list[str]) -> None:
+        for terms in _hashed(texts):
+            self.items += 1
+            self.words += len(terms)
+            self.spread.update(np.unique(terms).tolist())
+
+    def weights(self, terms: np.ndarray) -> dict[int, float]:
+        """The BM25 weights of an item's terms as parts of their sum."""
+        damp = K1 * (1 - B + B * len(terms) * self.items / max(self.words, 1))
+        raw = {t: np.log(1 + (self.items - self.spread[t] + 0.5) / (self.spread[t] + 0.5)) * n * (K1 + 1) / (n + damp)
+               for t, n in Counter(terms.tolist()).items()}
+        total = sum(raw.values())
+        return {t: w / total for t, w in raw.items()}
+
+
 class ItemIndex:
-    """Postings of a block of items, with each term's best weight overall and by posting block."""
-
-    def __init__(self, ids: list[int], questions: list[str], answers: list[str], threshold: float):
-        self.ids, self.threshold = ids, threshold
-        q, a = _hashed(questions), _hashed(answers)
-        self.questions, self.answers = [_pairs(x) for x in q], [_pairs(x) for x in a]
-        items = [Counter(np.concatenate(x).tolist()) for x in zip(q, a)]
-        sizes = np.array([sum(c.values()) for c in items], float)
-        self.longest = int(max(32, sizes.max(initial=0)))
-        spread = Counter(t for c in items for t in c)
-        postings: dict[int, list] = {t: [] for t in spread}
-        for i, c in enumerate(items):
-            damp = K1 * (1 - B + B * sizes[i] / max(sizes.mean(), 1))
-            raw = {t: np.log(1 + (len(items) - spread[t] + 0.5) / (spread[t] + 0.5)) * n * (K1 + 1) / (n + damp) for t, n in c.items()}
-            for t, w in raw.items():
-                postings[t].append((i, w / sum(raw.values())))
+    """Postings of items of similar length, with each term's best weight overall and by posting block."""
+
+    def __init__(self, ids: list[int], questions: list[np.ndarray], answers: list[np.ndarray], stretch: int,
+                 benchmark: Benchmark, threshold: float):
+        self.ids, self.stretch, self.threshold = ids, stretch, threshold
+        self.questions, self.answers = [_pairs(x) for x in questions], [_pairs(x) for x in answers]
+        postings: dict[int, list] = {}
+        for i, parts in enumerate(zip(questions, answers)):
+            for t, w in benchmark.weights(np.concatenate(parts)).items():
+                postings.setdefault(t, []).append((i, w))
         self.terms = np.array(sorted(postings), np.uint64)
         self.items = [[i for i, _ in postings[t]] for t in self.terms.tolist()]
         self.weights = [[w for _, w in postings[t]] for t in self.terms.tolist()]
         self.best = np.array([max(w) for w in self.weights])
         self.block_best = [[max(w[k: k + POSTINGS]) for k in range(0, len(w), POSTINGS)] for w in self.weights]
-        self._part_terms(len(items))
+        self._part_terms(len(ids))
 
     def _part_terms(self, n: int) -> None:
         """Sets the common terms apart: together they give no item half of the threshold."""
@@ -127,7 +147,7 @@ class ItemIndex:
         """Passages that may score enough, by the telling terms' exact part and the common terms' bound.
 
         ``places`` has the stretch of text that each known term lies in.  A passage is two
-        adjacent stretches, each as long as the longest item, so every item lies whole in one.
+        adjacent stretches, each as long as the longest item here, so every item lies whole in one.
         """
         sizes = self.sizes[terms]
         ends = np.cumsum(sizes)
@@ -138,28 +158,48 @@ class ItemIndex:
         enough = sums + self.common_part[keys % len(self.ids)] >= self.threshold - 1e-9
         return np.unique(keys[enough] // len(self.ids))
 
-    def leaks(self, texts: pa.Array, overlap: float) -> list[list[dict]]:
-        """For each text, the items that it holds."""
-        out: list[dict] = [{} for _ in range(len(texts))]
-        for first, data, bounds in text_chunks(texts):
-            starts, ends, per_text = words(data, bounds, PUNCTUATION)
-            hashes = run_hashes(data, starts, ends)
-            place = np.arange(len(hashes)) - np.repeat(per_text[:-1], np.diff(per_text))
-            stretches = np.append(0, np.cumsum(-(-np.diff(per_text) // self.longest) + 1)) + 1
-            stretch = np.repeat(stretches[:-1], np.diff(per_text)) + place // self.longest
-            term = np.minimum(np.searchsorted(self.terms, hashes), len(self.terms) - 1)
-            known = self.terms[term] == hashes
-            telling = np.flatnonzero(known & self.telling[term])
-            for passage in self.passages(stretch[telling], term[telling]):
-                a, b = np.searchsorted(stretch, (passage, passage + 2))
-                inside = _pairs(hashes[a:b]) | set(hashes[a:b].tolist())
-                text = int(np.searchsorted(stretches, passage + 1, "right")) - 1
-                for item, score in self.search(np.unique(term[a:b][known[a:b]]).tolist()):
-                    shares = [len(x & inside) / len(x) if x else 1.0 for x in (self.questions[item], self.answers[item])]
-                    if min(shares) >= overlap and score > out[first + text].get(item, (0,))[0]:
-                        out[first + text][item] = (score, *shares)
-        names = ("score", "question_overlap", "answer_overlap")
-        return [[{"item_id": self.ids[i], **dict(zip(names, x))} for i, x in sorted(found.items())] for found in out]
+    def leaks(self, hashes: np.ndarray, per_text: np.ndarray, overlap: float) -> Iterator[tuple[int, int, tuple]]:
+        """``(text, item id, (score, question overlap, answer overlap))`` for passages that hold an item.
+
+        ``hashes`` are the words of some texts, ``per_text`` the texts' bounds in them.
+        """
+        place = np.arange(len(hashes)) - np.repeat(per_text[:-1], np.diff(per_text))
+        stretches = np.append(0, np.cumsum(-(-np.diff(per_text) // self.stretch) + 1)) + 1
+        stretch = np.repeat(stretches[:-1], np.diff(per_text)) + place // self.stretch
+        term = np.minimum(np.searchsorted(self.terms, hashes), len(self.terms) - 1)
+        known = self.terms[term] == hashes
+        telling = np.flatnonzero(known & self.telling[term])
+        for passage in self.passages(stretch[telling], term[telling]):
+            a, b = np.searchsorted(stretch, (passage, passage + 2))
+            inside = _pairs(hashes[a:b]) | set(hashes[a:b].tolist())
+            text = int(np.searchsorted(stretches, passage + 1, "right")) - 1
+            for item, score in self.search(np.unique(term[a:b][known[a:b]]).tolist()):
+                shares = [len(x & inside) / len(x) if x else 1.0 for x in (self.questions[item], self.answers[item])]
+                if min(shares) >= overlap:
+                    yield text, self.ids[item], (score, *shares)
+
+
+def build_indexes(rows: list[tuple[int, str]], benchmark: Benchmark, threshold: float) -> list[ItemIndex]:
+    """An index for each class of item lengths: up to 32 words, up to 64 and so on."""
+    questions, answers = (_hashed(list(x)) for x in zip(*(split_answer(text) for _, text in rows)))
+    classes: dict[int, list[int]] = {}
+    for i, parts in enumerate(zip(questions, answers)):
+        classes.setdefault(max(SHORTEST, 1 << (sum(map(len, parts)) - 1).bit_length()), []).append(i)
+    return [ItemIndex([rows[i][0] for i in own], [questions[i] for i in own], [answers[i] for i in own], stretch, benchmark, threshold)
+            for stretch, own in sorted(classes.items())]
+
+
+def text_leaks(indexes: list[ItemIndex], texts: pa.Array, overlap: float) -> list[list[dict]]:
+    """For each text, the items that it holds, each with its best passage's figures."""
+    out: list[dict] = [{} for _ in range(len(texts))]
+    for first, data, bounds in text_chunks(texts):
+        starts, ends, per_text = words(data, bounds, PUNCTUATION)
+        hashes = run_hashes(data, starts, ends)
+        for index in indexes:
+            for text, item, figures in index.leaks(hashes, per_text, overlap):
+                out[first + text][item] = max(figures, out[first + text].get(item, figures))
+    names = ("score", "question_overlap", "answer_overlap")
+    return [[{"item_id": item, **dict(zip(names, x))} for item, x in sorted(found.items())] for found in out]
 
 
 def find_leaks(text: Column, items: DataFrame, id_col: str = "item_id", text_col: str = "text",
@@ -172,23 +212,28 @@ def find_leaks(text: Column, items: DataFrame, id_col: str = "item_id", text_col
     ignored, repeated ones count once.
     """
     rows = items.where(F.col(id_col).isNotNull() & F.col(text_col).rlike(r"[\p{L}\p{N}]")).select(F.col(id_col).cast("long"), text_col)
-    found, block = [], []
-    for row in rows.distinct().orderBy(*rows.columns).toLocalIterator():
-        block.append(row)
-        if len(block) == INDEX_ITEMS:
-            found, block = [*found, _searcher(block, threshold, overlap, items)(text)], []
-    if block or not found:
-        found.append(_searcher(block, threshold, overlap, items)(text) if block else F.array().cast(_KIND))
+    rows = rows.distinct().orderBy(*rows.columns)
+    benchmark = Benchmark()
+    for block in _blocks(rows):
+        benchmark.add([text for _, text in block])
+    found = [_searcher(items.sparkSession, build_indexes(block, benchmark, threshold), overlap)(text) for block in _blocks(rows)]
+    if not found:
+        return F.array().cast(_KIND)
     return F.concat(*found) if len(found) > 1 else found[0]
 
 
-def _searcher(block: list, threshold: float, overlap: float, items: DataFrame):
-    parts = [split_answer(text) for _, text in block]
-    index = items.sparkSession.sparkContext.broadcast(
-        ItemIndex([i for i, _ in block], [q for q, _ in parts], [a for _, a in parts], threshold))
+def _blocks(rows: DataFrame) -> Iterator[list]:
+    """The rows in blocks of ``INDEX_ITEMS``, fetched from one partition at a time."""
+    fetched = iter(rows.toLocalIterator())
+    while block := list(islice(fetched, INDEX_ITEMS)):
+        yield block
+
+
+def _searcher(spark: SparkSession, indexes: list[ItemIndex], overlap: float):
+    held = spark.sparkContext.broadcast(indexes)
 
     def search(texts: pa.Array) -> pa.Array:
         kind = pa.struct([("item_id", pa.int64()), *((n, pa.float64()) for n in ("score", "question_overlap", "answer_overlap"))])
-        return pa.array(index.value.leaks(texts, overlap), pa.list_(kind))
+        return pa.array(text_leaks(held.value, texts, overlap), pa.list_(kind))
 
     return F.arrow_udf(search, _KIND)
