@@ -13,7 +13,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.token_counts import SPLIT_PATTERN, read_ranks
+from riskloom.llm.token_counts import SPLIT_PATTERN, encode_text, read_ranks
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 #: Starts and rests of control strings, this template's and those of other common ones.  In a
@@ -106,7 +106,7 @@ def _formatting(ranks, budget: int, history: int) -> Callable:
                     rows += cut_windows(now, budget, history, True) if now else []
                     now = Conversation(id_)
                 turn = format_turn(role or "", text or "")
-                now.turns.append((role or "", turn, len(coder.encode_ordinary(turn))))
+                now.turns.append((role or "", turn, len(encode_text(coder, turn))))
                 if len(now.turns) % 16 == 0:
                     rows += cut_windows(now, budget, history, False)
             if rows:

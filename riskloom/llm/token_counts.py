@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,6 +15,9 @@ from pyspark.sql import functions as F
 #: How the byte-level vocabularies split text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: White space as the pattern sees it, in runs so long that the pattern's lookahead would give up.
+_LONG_GAP = re.compile(r"[^\S\x1c-\x1f]{10000,}")
+
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """A rank file: one base64 token and its rank a line."""
@@ -21,6 +25,21 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def encode_text(coder: tiktoken.Encoding, text: str) -> np.ndarray:
+    """The tokens of a text, however long its runs of white space are.
+
+    The pattern takes such a run as one unit, but for the last character if a word follows.
+    Those units are therefore cut out beforehand and encoded by themselves, which changes no token.
+    """
+    parts, at = [], 0
+    for gap in _LONG_GAP.finditer(text):
+        end = gap.end() - (gap.end() < len(text))
+        parts += [coder.encode_to_numpy(text[at: gap.start()]), np.array(coder._encode_single_piece(text[gap.start(): end]), np.uint32)]
+        at = end
+    parts.append(coder.encode_to_numpy(text[at:]))
+    return np.concatenate(parts) if len(parts) > 1 else parts[0]
+
+
 def section_spans(data: bytes, separator: bytes) -> np.ndarray:
     """Bounds of the sections of a text; a separator belongs to the section that it ends."""
     cuts, at = [0], data.find(separator)
@@ -76,7 +95,7 @@ def section_token_counts(docs: DataFrame, rank_file: str, id_col: str = "doc_id"
                 text = text.as_py() or ""
                 data = text.encode()
                 cuts = section_spans(data, mark)
-                tokens, crossing = allocate(np.cumsum(sizes[coder.encode_to_numpy(text)]), cuts)
+                tokens, crossing = allocate(np.cumsum(sizes[encode_text(coder, text)]), cuts)
                 if len(data) > len(text):  # bytes to characters: leave out continuation bytes
                     opens = np.frombuffer(data, np.uint8) & 0xC0 != 0x80
                     cuts = np.append(0, np.cumsum(opens))[cuts]

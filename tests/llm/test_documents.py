@@ -1,23 +1,26 @@
 """Operators on documents, against brute-force versions, exact round trips and held-out rows."""
 
+import math
 import os
 import random
 import re
+from collections import Counter
 
 import pyarrow as pa
 import pytest
 import sentencepiece
+import tiktoken
 from pyspark.sql import functions as F
 
 from corpus_pipeline import one_of_each_group
-from riskloom.llm import queries
-from riskloom.llm.decontaminate import find_leaks
+from riskloom.llm import decontaminate, queries
+from riskloom.llm.decontaminate import find_leaks, split_answer
 from riskloom.llm.language import fit_language_model
 from riskloom.llm.licenses import scan_licenses
 from riskloom.llm.ngram_join import ngram_components
 from riskloom.llm.pieces import PieceEncoder, PieceVocabulary, encode_pieces
 from riskloom.llm.quality import fit_quality_model
-from riskloom.llm.token_counts import section_token_counts
+from riskloom.llm.token_counts import SPLIT_PATTERN, encode_text, read_ranks, section_token_counts
 from tests.conftest import data_dir
 
 KIND = "doc_id long, text string, id string, size int, lang string"
@@ -83,6 +86,64 @@ def test_leaks_are_found_and_clean_texts_left_alone(spark):
     assert table(spark, texts).where(F.size(find_leaks(F.col("text"), items.limit(0))) > 0).count() == 0
 
 
+def brute_force_leaks(texts, items, stretch=32):
+    """Items by plain BM25 over every pair of adjacent stretches; for items of up to 32 words."""
+    def split(t):
+        return re.findall(r"[a-z0-9]+", t.lower())
+
+    def pairs(x):
+        return set(zip(x, x[1:])) if len(x) > 1 else set(x)
+
+    parts = {i: [split(x) for x in split_answer(t)] for i, t in items}
+    bags = {i: Counter(q + a) for i, (q, a) in parts.items()}
+    mean = sum(map(Counter.total, bags.values())) / len(bags)
+    found = set()
+    for d, text in texts:
+        words = split(text)
+        for at in range(0, len(words), stretch):
+            inside = words[at: at + 2 * stretch]
+            for i, bag in bags.items():
+                weight = {}
+                for t, n in bag.items():
+                    df = sum(t in b for b in bags.values())
+                    weight[t] = math.log(1 + (len(bags) - df + 0.5) / (df + 0.5)) * n * 2.2 / (n + 1.2 * (0.25 + 0.75 * bag.total() / mean))
+                held = sum(w for t, w in weight.items() if t in inside) / sum(weight.values())
+                shares = [len(pairs(x) & (pairs(inside) | set(inside))) / len(pairs(x)) if x else 1 for x in parts[i]]
+                if held >= 0.6 and min(shares) >= 0.6:
+                    found.add((d, i))
+    return found
+
+
+def leak_pairs(spark, texts, items):
+    items = spark.createDataFrame(items, "item_id long, text string")
+    rows = table(spark, texts).select("doc_id", F.explode(find_leaks(F.col("text"), items)).alias("x"))
+    return {(r.doc_id, r.x.item_id) for r in rows.collect()}
+
+
+def test_leaks_equal_brute_force(spark, monkeypatch):
+    rng = random.Random(8)
+    vocabulary = [f"w{i}" for i in range(60)]
+    items = [(i, " ".join(rng.choices(vocabulary, k=rng.randint(4, 20))) + "? " + " ".join(rng.choices(vocabulary, k=3)) + ".") for i in range(30)]
+    texts = []
+    for d in range(60):
+        words = re.findall(r"\w+", rng.choice(items)[1])
+        for _ in range(rng.randint(0, 6)):
+            words[rng.randrange(len(words))] = "other"
+        texts.append((d, " ".join(rng.choices(vocabulary, k=rng.randint(0, 90)) + words + rng.choices(vocabulary, k=20))))
+    expected = brute_force_leaks(texts, items)
+    assert 20 < len(expected) and leak_pairs(spark, texts, items) == expected
+    monkeypatch.setattr(decontaminate, "INDEX_ITEMS", 7)  # the same from several indexes
+    assert leak_pairs(spark, texts, items) == expected
+
+
+def test_a_long_item_changes_no_other_match(spark):
+    items = [(1, "Which alloy melts first in the old furnace? Pewter does."), (2, "Where do grey herons sleep? In tall trees.")]
+    gap = " ".join(f"x{i}" for i in range(1500))
+    texts = [(1, f"which alloy melts first in the old furnace {gap} pewter does"), (2, f"{gap} where do grey herons sleep in tall trees {gap}")]
+    long = (3, " ".join(f"y{i}" for i in range(2000)))
+    assert leak_pairs(spark, texts, items) == leak_pairs(spark, texts, [*items, long]) == {(2, 2)}
+
+
 def test_section_tokens_add_up(spark):
     texts = [(1, "One line\n\n\nthree  lines é\n"), (2, None), (3, ""), (4, "no break"), (4, "no break")]
     rows = section_token_counts(table(spark, texts), RANKS).collect()
@@ -92,6 +153,41 @@ def test_section_tokens_add_up(spark):
     assert sum(r.n_crossing for r in rows if r.doc_id == 1) == 1
 
 
+def test_section_tokens_equal_a_count_by_bytes(spark):
+    coder = tiktoken.Encoding("t", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(RANKS), special_tokens={})
+    rng = random.Random(5)
+    texts = [(i, "".join(rng.choice(["word", " ", "\n", "  ", "é", "don't ", "12", "\t", "。"]) for _ in range(60))) for i in range(40)]
+    expected = {}
+    for i, text in texts:
+        homes = [k for k, line in enumerate(re.findall(r"[^\n]*\n|[^\n]+", text)) for _ in line.encode()]
+        at = 0
+        for token in coder.encode(text):
+            own = homes[at: at + len(coder.decode_single_token_bytes(token))]
+            at += len(own)
+            home = max(sorted(set(own)), key=own.count)
+            expected[i, home] = expected.get((i, home), 0) + 1
+    found = {(r.doc_id, r.section): r.n_tokens for r in section_token_counts(table(spark, texts), RANKS).collect() if r.n_tokens}
+    assert found == expected
+
+
+def test_very_long_gaps_keep_their_tokens(spark):
+    coder = tiktoken.Encoding("t", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(RANKS), special_tokens={})
+    for text in ("a" + " " * 20_000 + "b", "\n" * 15_000, "x" + "\t " * 9_000 + ".", " " * 12_000 + "\x1c" + " " * 12_000 + "é"):
+        assert encode_text(coder, text).tolist() == coder.encode(text)
+    rows = section_token_counts(table(spark, [(1, "a" + " " * 2_000_000 + "b")]), RANKS).collect()
+    assert [r.char_end for r in rows] == [2_000_002]
+    assert section_token_counts(table(spark, []), RANKS).count() == 0
+
+
+def test_short_license_notices(spark):
+    notices = {"Licensed under the MIT license.": "MIT", "SPDX-License-Identifier: MIT": "MIT", "licensed under the GPLv3": "GPL-3.0",
+               "Licensed under CC0 1.0 Universal.": "CC0-1.0", "# SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0",
+               "// SPDX-License-Identifier: BSD-3-Clause": "BSD-3-Clause", "It is licensed under the BSD 2-Clause license, as ever.": "BSD-2-Clause"}
+    texts = [*enumerate(notices), (90, "Drivers are licensed under the new law."), (91, "The licence identifier: see the plate.")]
+    assert sorted((r.doc_id, r.license) for r in scan_licenses(table(spark, texts)).collect()) == list(enumerate(notices.values()))
+    assert scan_licenses(table(spark, [])).count() == 0
+
+
 def test_license_notices(spark):
     texts = [(1, "Prose.\nReleased under the MIT License."), (2, "licensed under the APACHE license version 2.0"), (3, None),
              (4, "The license of a driver is renewed under the counter."),

@@ -44,6 +44,28 @@ def test_main_text_of_odd_pages():
     assert isinstance(main_text("<div class='x>" * 2000), str)
 
 
+def test_attributes_are_read_as_browsers_do():
+    assert main_text("<article><p title=it's>One paragraph.</p><p class=\"a\"\">Two.</p><p data-x='a>b'>Three.</p></article>") == "One paragraph. Two. Three."
+
+
+def test_state_in_class_names_does_not_outweigh_an_article():
+    page = "<body class=no-sidebar><article class='post comments-open'><p>Some text.</p>{}</article></body>"
+    assert main_text(page.format("<article class=comment-body><p>I liked it.</p></article>")) == "Some text."
+    assert main_text(page.format("<p class=advert>Buy it.</p><p hidden>Not<br>shown.</p><p class=lead>More.</p>")) == "Some text. More."
+
+
+def test_neighbours_decide_doubtful_blocks():
+    text = "A sentence that is long enough to be read as the text of a page, with some more words in it."
+    link = "<p><a href=a>The whole report</a></p>"
+    assert main_text(f"<div><p>{text}</p>{link}<p>{text}</p></div>") == f"{text} The whole report {text}"
+    assert main_text(f"<div><p>{text}</p></div><div>{link}<p>Our sites</p>{link}</div>") == text
+
+
+def test_long_page_of_text_and_adverts():
+    part = "<p>Paragraph of the text.</p><div class=ad>Buy this thing</div>"
+    assert main_text(f"<div>{part * 20_000}</div>") == " ".join(["Paragraph of the text."] * 20_000)
+
+
 def test_least_cut_equals_the_best_of_all_labellings():
     rng = random.Random(3)
     for _ in range(40):
@@ -70,6 +92,13 @@ def test_escaping_is_reversible():
             assert "<|" not in escape(a + b) and "</s>" not in escape(a + b) and "[INST]" not in escape(a + b)
 
 
+def test_turn_with_a_very_long_gap(spark):
+    # Made-up turns.
+    turns = spark.createDataFrame([(1, 0, "user", "a" + " " * 1_200_000 + "b"), (1, 1, "assistant", "ok")], "conv_id long, turn int, role string, text string")
+    digest = conversation_digests(format_conversations(turns, RANKS)).first()
+    assert digest.n_turns == 2 and digest.loss_chars == 2
+
+
 def test_windows_show_every_turn_once(spark):
     # Made-up chat turns, longer than the budget in all.
     turns = [(1, 0, "system", "Be kind.")] + [(1, n, "assistant" if n % 2 == 0 else "user", f"{CONTROL[n % 10]} turn {n} " * (n % 7)) for n in range(1, 60)]
