@@ -47,7 +47,7 @@ _BOILERPLATE = set("ad ads advert adverts advertisement advertising sponsor spon
 _CONTENT = set("article content entry story post body main text".split())
 #: Elements that hold a whole page or article.
 _WHOLE = set("html body main article".split())
-_JOINED, _APART, _TOGETHER = 1.5, 0.25, 0.5  # smoothness between neighbours of one container and of two, and towards the container
+_JOINED, _APART, _TOGETHER = 1.5, 0.1, 0.5  # smoothness between neighbours of one container and of two, and towards the container
 
 
 @dataclass
@@ -206,7 +206,7 @@ def main_text(page: str | None) -> str:
             edges.append((i - 1, i, _APART))
     for container, home in list(used.items()):
         if parents[container] in used:
-            edges.append((home, used[parents[container]], _TOGETHER / 2))
+            edges.append((home, used[parents[container]], _APART))
     extra = [0.0] * len(used)
     content = [max(0.0, -b.evidence) for b in found] + extra
     boilerplate = [max(0.0, b.evidence) for b in found] + extra
