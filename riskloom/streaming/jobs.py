@@ -27,6 +27,8 @@ from riskloom.sources import message_log, schemas
 from riskloom.streaming import incremental
 
 WATERMARK = "2 minutes"
+#: Offsets that share a folder of the monitoring job's record of counted messages.
+OFFSET_BLOCK = 100_000_000
 DEFAULT_TRIGGER = {"processingTime": "60 seconds"}
 TABLE = {"claim": "claims_features", "payment": "transaction_features", "reading": "iot_features"}
 EVENT_TYPE = {"claim": "insurance_claim", "payment": "financial_transaction",
@@ -199,14 +201,39 @@ def start_publish_job(stream: DataFrame, root: str, trigger: dict | None = None)
                   trigger or DEFAULT_TRIGGER, "score_publish_job")
 
 
+def uncounted_messages(messages: DataFrame, folder: str, batch_id: int) -> DataFrame:
+    """The messages of a batch that no earlier batch has brought.
+
+    ``folder`` keeps the keys of all messages by blocks of offsets, so that only blocks in which
+    the batch has messages are read.  A replayed batch gives the same rows again.
+    """
+    spark, key = messages.sparkSession, message_log.MESSAGE_KEY
+    block = F.expr(f"offset div {OFFSET_BLOCK}")
+    touched = [os.path.join(folder, f"block={r.block}") for r in messages.select(block.alias("block")).distinct().collect()]
+    touched = [x for x in touched if path_exists(spark, x)]
+    if touched:
+        known = spark.read.option("basePath", folder).parquet(*touched).where(F.col("batch_id") < batch_id)
+        messages = messages.join(known.select(*key), key, "left_anti")
+    (
+        messages.select(*key, block.alias("block"), F.lit(batch_id).cast("bigint").alias("batch_id"))
+        .hint("rebalance", "block").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("block", "batch_id").parquet(folder)
+    )
+    return messages
+
+
 def start_monitoring_job(stream: DataFrame, root: str, application: str = "riskloom",
                          environment: str = "production",
                          trigger: dict | None = None) -> StreamingQuery:
-    """One metrics row per micro-batch, keyed (and overwritten) by batch id."""
+    """One metrics row per micro-batch, keyed (and overwritten) by batch id.
+
+    A message counts in the first batch that brings it; later copies don't count.
+    """
     table_dir = os.path.join(root, "table")
 
     def handler(batch: DataFrame, batch_id: int) -> None:
-        msgs = message_log.parse_messages(message_log.distinct_messages(batch))
+        new = uncounted_messages(message_log.distinct_messages(batch), os.path.join(root, "counted"), batch_id)
+        msgs = message_log.parse_messages(new)
         row = monitoring.batch_metrics(msgs).select(
             F.lit(batch_id).cast("bigint").alias("batch_id"), "*",
             F.current_timestamp().alias("recorded_at"),

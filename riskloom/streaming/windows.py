@@ -20,6 +20,9 @@ from pyspark.sql.streaming import StreamingQuery
 from riskloom.operators import buckets
 
 WATERMARK = "2 minutes"
+#: With this setting on, Spark holds rows against the watermark of the batch before the last one,
+#: and a row whose bucket has just closed would still count.
+CHAINED = "spark.sql.streaming.statefulOperator.allowMultiple"
 
 
 def _bucketed(stream: DataFrame, id_col: str, size: str) -> DataFrame:
@@ -60,15 +63,21 @@ def device_windows(stream: DataFrame) -> DataFrame:
 
 
 def _start(df: DataFrame, out_root: str, trigger: dict, name: str) -> StreamingQuery:
-    return (
-        df.writeStream.queryName(name)
-        .outputMode("append")
-        .format("parquet")
-        .option("path", os.path.join(out_root, "table"))
-        .option("checkpointLocation", os.path.join(out_root, "checkpoint"))
-        .trigger(**trigger)
-        .start()
-    )
+    conf = df.sparkSession.conf
+    before = conf.get(CHAINED)
+    conf.set(CHAINED, "false")  # the query keeps the value that it starts with
+    try:
+        return (
+            df.writeStream.queryName(name)
+            .outputMode("append")
+            .format("parquet")
+            .option("path", os.path.join(out_root, "table"))
+            .option("checkpointLocation", os.path.join(out_root, "checkpoint"))
+            .trigger(**trigger)
+            .start()
+        )
+    finally:
+        conf.set(CHAINED, before)
 
 
 def start_transaction_windows(stream: DataFrame, out_root: str,

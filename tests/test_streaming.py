@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 import tempfile
+import time
 
 from pyspark.sql import functions as F
 
@@ -63,6 +64,38 @@ def test_monitoring_totals_match_batch_metrics(spark):
     assert per_batch.select("batch_id").distinct().count() == per_batch.count()
 
 
+def test_monitoring_counts_a_copy_in_one_batch_only(spark):
+    root = tempfile.mkdtemp(prefix="copies-")
+    log = tables.read_table(spark, data_dir(SMALL), "event_log")
+    keys = log.select(*message_log.MESSAGE_KEY).distinct().orderBy(*message_log.MESSAGE_KEY).limit(50)
+    first = log.join(keys, message_log.MESSAGE_KEY).select(*log.columns)
+    for part in (first, log):  # the second batch repeats the first one's messages
+        part.write.mode("append").parquet(os.path.join(root, "source"))
+        jobs.start_monitoring_job(jobs.file_log_stream(spark, os.path.join(root, "source")), os.path.join(root, "job"),
+                                  trigger={"availableNow": True}).awaitTermination()
+    rows = spark.read.parquet(os.path.join(root, "job", "table"))
+    assert rows.count() == 2
+    whole = log_queries.batch_metrics(spark, data_dir(SMALL)).first()
+    assert rows.agg(F.sum("total_events")).first()[0] == whole.total_events
+
+
+def test_running_query_drops_a_row_whose_bucket_has_just_closed(spark):
+    root = tempfile.mkdtemp(prefix="closed-")
+    schema = tables.read_table(spark, data_dir(SMALL), "payment_events").schema
+    batches = [[("a", 10, 5), ("b", 12, 0)], [("c", 10, 30), ("d", 12, 10)], [("e", 23, 0)]]  # c comes after its hour
+    for i, batch in enumerate(batches):
+        rows = spark.createDataFrame([(x, dt.datetime(2024, 1, 1, hour, minute)) for x, hour, minute in batch], "id string, at timestamp")
+        made = {"transaction_id": F.col("id"), "user_id": F.lit("u"), "event_timestamp": F.col("at"), "amount": F.lit(1.0)}
+        part = rows.select(*[made.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schema])
+        part.coalesce(1).write.mode("append").parquet(os.path.join(root, "source"))
+        time.sleep(0.1)  # the source takes files by their age
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(os.path.join(root, "source"))
+    query = windows.start_transaction_windows(stream, os.path.join(root, "out"), {"availableNow": True})
+    query.awaitTermination()
+    rows = spark.read.parquet(os.path.join(root, "out", "table")).collect()
+    assert sorted(r.transaction_count_1hr for r in rows) == [1, 2]  # a; b and d
+
+
 def test_restart_equals_uninterrupted_run(spark):
     base = data_dir(SMALL)
     restarted = {r.sink: r.rows_written
