@@ -139,11 +139,14 @@ def online_feature_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Built from the same rows the feature jobs end with (valid log events, one per event id,
     scored over their buckets), and written keyed by table so a rebuild replaces each record.
+    The valid messages are stored first: the scores read them many times over.
     """
     run = new_run_dir(spark, "online_feature_snapshot")
-    parsed = message_log.parse_messages(
+    valid = os.path.join(run, "valid")
+    message_log.valid_messages(message_log.parse_messages(
         message_log.distinct_messages(tables.read_table(spark, base_dir, "event_log"))
-    )
+    )).write.parquet(valid)
+    parsed = spark.read.parquet(valid)
     out = None
     for domain, table in jobs.TABLE.items():
         scored = incremental.score_domain(incremental.valid_typed(parsed, domain), domain)
