@@ -8,8 +8,9 @@ computed again for late events.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager, contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -55,16 +56,29 @@ CLAIM_SCORES = {"claim_scores": ClosingTable("claim", "24h", claim_rules.score_c
 TYPED = {"claim": "claim_events", "payment": "payment_events", "reading": "device_readings"}
 
 
-def log_events(batch: DataFrame, whole: bool = False) -> dict[str, DataFrame]:
-    """The valid events of message-log envelopes, by kind; ``whole`` keeps the fields that no score needs."""
-    parsed = message_log.parse_messages(batch)
-    typed = {kind: message_log.typed_events(parsed, kind) for kind in TYPED}
-    return typed if whole else {kind: df.select(*tables.COLUMNS[TYPED[kind]], *message_log.MESSAGE_KEY) for kind, df in typed.items()}
+@contextmanager
+def log_events(batch: DataFrame, whole: bool = False) -> Iterator[dict[str, DataFrame]]:
+    """The valid events of message-log envelopes, by kind; ``whole`` keeps the fields that no score needs.
+
+    All kinds are read off one parsed batch, which is kept until the caller is done with them.
+    """
+    parsed = message_log.valid_messages(message_log.parse_messages(batch)).persist()
+    try:
+        typed = {kind: message_log.typed_events(parsed, kind) for kind in TYPED}
+        yield typed if whole else {
+            kind: df.select(*tables.COLUMNS[TYPED[kind]], *message_log.MESSAGE_KEY) for kind, df in typed.items()}
+    finally:
+        parsed.unpersist()
 
 
-def claim_rows(batch: DataFrame) -> dict[str, DataFrame]:
+@contextmanager
+def claim_rows(batch: DataFrame) -> Iterator[dict[str, DataFrame]]:
     """The claims of typed claim rows."""
-    return {"claim": batch.select(*tables.COLUMNS["claim_events"])}
+    claims = batch.select(*tables.COLUMNS["claim_events"]).persist()
+    try:
+        yield {"claim": claims}
+    finally:
+        claims.unpersist()
 
 
 class ClosingJob:
@@ -75,19 +89,15 @@ class ClosingJob:
     """
 
     def __init__(self, spark: SparkSession, root: str, outputs: dict[str, ClosingTable],
-                 read: Callable[[DataFrame], dict[str, DataFrame]], order: Sequence[str]):
+                 read: Callable[[DataFrame], AbstractContextManager[dict[str, DataFrame]]], order: Sequence[str]):
         self.spark, self.root, self.outputs, self.read, self.order = spark, root, outputs, read, order
         self.arrivals = Arrivals(spark, root)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        kinds = {kind: events.persist() for kind, events in self.read(batch).items()}
-        ids = {kind: tables.EVENT_ID[TYPED[kind]] for kind in kinds}
-        try:
+        with self.read(batch) as kinds:
+            ids = {kind: tables.EVENT_ID[TYPED[kind]] for kind in kinds}
             before = self.arrivals.reached(batch_id - 1)
             after = self.arrivals.take(batch_id, kinds, ids, self.order)
-        finally:
-            for events in kinds.values():
-                events.unpersist()
         self._close_all(before, after, batch_id)
 
     def finish(self, last_batch: int) -> None:

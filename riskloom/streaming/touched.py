@@ -45,12 +45,12 @@ class TouchedScores:
         self.arrivals = Arrivals(spark, root)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        kinds = {kind: events.persist() for kind, events in log_events(batch, self.whole).items()}
         ids = {kind: tables.EVENT_ID[table] for kind, table in TYPED.items()}
-        scored, held = {}, list(kinds.values())
-        try:
+        with log_events(batch, self.whole) as kinds:
             self.arrivals.take(batch_id, kinds, ids, BROKER_ORDER)
-            for kind in kinds:
+        scored, held = {}, []
+        try:
+            for kind in TYPED:
                 rows = self._touched(kind, batch_id)
                 if rows is not None:
                     held.append(rows.persist())

@@ -67,3 +67,9 @@ def test_a_log_without_valid_events_gives_no_tables(spark):
     job(spark.createDataFrame([(None, None, "t", 0, 1, DAY)], schemas.ENVELOPE), 0)
     job.finish(0)
     assert job.arrivals.reached(0) == {} and job.arrivals.events("claim") is None
+
+
+def test_all_kinds_are_read_off_one_parsed_batch(spark):
+    with closing.log_events(spark.createDataFrame([], schemas.ENVELOPE)) as kinds:
+        plans = [df._jdf.queryExecution().withCachedData().toString() for df in kinds.values()]
+    assert len(plans) == 3 and all("InMemoryRelation" in plan for plan in plans)
