@@ -1,6 +1,8 @@
 """Point-in-time laws: trailing features and as-of retrieval never see the future."""
 
 import datetime as dt
+import re
+import statistics
 
 from pyspark.sql import functions as F
 
@@ -39,6 +41,33 @@ def test_later_readings_never_change_a_row(spark):
     assert_frames_close(full, cut, ["telemetry_id"])
 
 
+def test_payment_frames_hold_what_their_times_say(spark):
+    start = dt.datetime(2024, 12, 10)
+    hours = [0, 0, 0.5, 1, 1.5, 23.9, 24, 24.5, 25, 47.5, 24 * 7, 24 * 7 + 0.5, 24 * 8, 24 * 8 + 1]
+    rows = [(f"t{i:02}", "u" if i % 4 else "v", "m" if i % 5 else None, start + dt.timedelta(hours=h), float(i * i % 7), f"l{i % 3}", 0.1)
+            for i, h in enumerate(hours)]
+    df = spark.createDataFrame(rows, "transaction_id string, user_id string, merchant_name string, event_timestamp timestamp,"
+                                     "amount double, location string, risk_score double")
+    out = trailing.trailing_transaction_features(df)
+    found = {r.transaction_id: r for r in out.collect()}
+    assert len(found) == len(rows)
+    for i, user, merchant, at, *_ in rows:
+        def held(hours, column, value, at=at):
+            return [r for r in rows if r[column] == value and at - dt.timedelta(hours=hours) < r[3] <= at]
+
+        got, day = found[i], held(24, 1, user)
+        week = [r[4] for r in rows if r[1] == user and at - dt.timedelta(days=7) <= r[3] < at]
+        assert (got.count_1h, got.count_24h, got.locations_24h) == (len(held(1, 1, user)), len(day), len({r[5] for r in day}))
+        assert got.merchant_count_24h == (None if merchant is None else len(held(24, 2, merchant)))
+        assert abs(got.avg_24h - statistics.mean(r[4] for r in day)) < 1e-9
+        assert got.stddev_24h is None if len(day) == 1 else abs(got.stddev_24h - statistics.stdev(r[4] for r in day)) < 1e-9
+        assert got.prior_max_7d == max(week, default=None)
+        assert got.prior_avg_7d is None if not week else abs(got.prior_avg_7d - statistics.mean(week)) < 1e-9
+    # Only the daily summary has frames that are added up again for every row.
+    frames = re.findall(r"specifiedwindowframe\(RangeFrame, ([^,]+),", out._jdf.queryExecution().optimizedPlan().toString())
+    assert {f for f in frames if not f.startswith("unboundedpreceding")} == {"-6"}
+
+
 def test_features_as_of_never_after_the_label(spark):
     base = data_dir("sf0.01")
     labels = tables.read_table(spark, base, "fraud_reports").where(
