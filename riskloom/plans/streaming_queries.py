@@ -115,15 +115,15 @@ def risk_stream_restart(spark: SparkSession, base_dir: str) -> DataFrame:
     the committed offsets; the final sink row counts are returned.
     """
     run = new_run_dir(spark, "risk_stream_restart")
-    staged, live = os.path.join(run, "staged"), os.path.join(run, "live")
-    ids = replay.stage_slices(
-        tables.read_table(spark, base_dir, "event_log"), staged, "timestamp", SLICES
-    )
-    half = len(ids) // 2
+    live = os.path.join(run, "live")
+    parts = replay.time_slices(tables.read_table(spark, base_dir, "event_log"), "timestamp", SLICES)
+    half = len(parts) // 2
     root = os.path.join(run, "jobs")
-    replay.append_slices(spark, staged, live, ids[:half])
+    for part in parts[:half]:
+        replay.append(part, live)
     run_all_jobs(spark, live, root, AVAILABLE_NOW)
-    replay.append_slices(spark, staged, live, ids[half:])
+    for part in parts[half:]:
+        replay.append(part, live)
     run_all_jobs(spark, live, root, AVAILABLE_NOW)
     counts = None
     for sink in SINKS:

@@ -14,7 +14,8 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,14 +25,23 @@ from riskloom.operators.sequences import running_max_before
 from riskloom.session import path_exists
 from riskloom.streaming.incremental import land_typed
 
+TOGETHER = 6
 DELAY_MICROS = 2 * 60 * 1_000_000
 
 
+def side_by_side(work: Callable, arguments: Iterable[tuple]) -> list:
+    """The results of Spark jobs started together; most are too small to fill a cluster alone."""
+    with ThreadPoolExecutor(TOGETHER) as pool:
+        started = [pool.submit(work, *each) for each in arguments]
+    return [each.result() for each in started]
+
+
 class Arrivals:
     """Accepts the events of a job's micro-batches, which must come in arrival order."""
 
-    def __init__(self, spark: SparkSession, root: str, delay_micros: int = DELAY_MICROS):
-        self.spark, self.root, self.delay = spark, root, delay_micros
+    def __init__(self, spark: SparkSession, root: str, delay_micros: int = DELAY_MICROS, watermarks: bool = True):
+        """Without ``watermarks`` events are stored without them, for jobs that leave no late event out."""
+        self.spark, self.root, self.delay, self.watermarks = spark, root, delay_micros, watermarks
 
     def reached(self, batch_id: int) -> dict[str, int]:
         """The watermark of each kind after a batch, in microseconds since 1970."""
@@ -49,7 +59,8 @@ class Arrivals:
         in ``order`` don't count for each other.
         """
         before, after = self.reached(batch_id - 1), {}
-        for kind, events in kinds.items():
+
+        def land(kind: str, events: DataFrame) -> None:
             events = events.where(F.col("event_timestamp").isNotNull())
             seen = events.agg(F.max(F.unix_micros("event_timestamp")).alias("latest"),
                               F.collect_set(utc_date(F.col("event_timestamp"))).alias("dates")).first()
@@ -59,6 +70,8 @@ class Arrivals:
             if seen.latest is not None:
                 land_typed(self._new(kind, events, ids[kind], order, before.get(kind), seen.dates, batch_id),
                            self._folder(kind), batch_id)
+
+        side_by_side(land, kinds.items())
         rows = self.spark.createDataFrame(list(after.items()), "kind string, latest long")
         rows.coalesce(1).write.mode("overwrite").parquet(os.path.join(self.root, "reached", str(batch_id)))
         return {kind: latest - self.delay for kind, latest in after.items()}
@@ -77,6 +90,8 @@ class Arrivals:
         if known is not None:
             known = known.where(F.col("event_date").isin(dates) & (F.col("batch_id") < batch_id))
             first = first.join(known.select(id_col), id_col, "left_anti")
+        if not self.watermarks:
+            return first
         peaks = events.groupBy(*order).agg(F.max("event_timestamp").alias("_peak")).withColumn("_all", F.lit(1))
         peaks = running_max_before(peaks, ["_all"], order, bucket_start(F.col("kafka_timestamp"), "1min"), "_peak", "_before")
         seen = F.greatest(F.unix_micros("_before"), F.lit(None if reached is None else reached + self.delay).cast("long"))

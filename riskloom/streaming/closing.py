@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 from typing import NamedTuple
 
@@ -21,12 +20,11 @@ from riskloom.functions.time import bucket_end, bucket_start, size_micros
 from riskloom.operators import buckets
 from riskloom.operators import claims as claim_rules
 from riskloom.sources import message_log, tables
-from riskloom.streaming.arrivals import Arrivals
+from riskloom.streaming.arrivals import Arrivals, side_by_side
 
 BROKER_ORDER = ["kafka_timestamp", *message_log.MESSAGE_KEY]
 #: The part of a table that was written when its log had ended.
 AT_END = -1
-WRITERS = 6
 
 
 class ClosingTable(NamedTuple):
@@ -62,11 +60,11 @@ def log_events(batch: DataFrame, whole: bool = False) -> Iterator[dict[str, Data
 
     All kinds are read off one parsed batch, which is kept until the caller is done with them.
     """
-    parsed = message_log.valid_messages(message_log.parse_messages(batch)).persist()
+    columns = {kind: None if whole else tables.COLUMNS[table] for kind, table in TYPED.items()}
+    fields = None if whole else {c for names in columns.values() for c in names}
+    parsed = message_log.valid_messages(message_log.parse_messages(batch, fields)).persist()
     try:
-        typed = {kind: message_log.typed_events(parsed, kind) for kind in TYPED}
-        yield typed if whole else {
-            kind: df.select(*tables.COLUMNS[TYPED[kind]], *message_log.MESSAGE_KEY) for kind, df in typed.items()}
+        yield {kind: message_log.typed_events(parsed, kind, columns[kind]) for kind in TYPED}
     finally:
         parsed.unpersist()
 
@@ -105,12 +103,9 @@ class ClosingJob:
         self._close_all(self.arrivals.reached(last_batch), {}, AT_END)
 
     def _close_all(self, before: dict[str, int], after: dict[str, int], batch_id: int) -> None:
-        """Closes buckets of all tables side by side; most of these writes are too small to fill a cluster."""
-        with ThreadPoolExecutor(WRITERS) as pool:
-            written = [pool.submit(self._close, name, before.get(table.kind), after.get(table.kind), batch_id)
-                       for name, table in self.outputs.items()]
-        for each in written:
-            each.result()
+        """Closes buckets of all tables."""
+        side_by_side(self._close, [(name, before.get(table.kind), after.get(table.kind), batch_id)
+                                   for name, table in self.outputs.items()])
 
     def _close(self, name: str, before: int | None, after: int | None, batch_id: int) -> None:
         """Writes the buckets whose end the watermark has passed since ``before``."""

@@ -21,7 +21,7 @@ from riskloom.operators import claims, combined, feature_store, payments, teleme
 from riskloom.session import path_exists
 from riskloom.sources import message_log, schemas, tables
 from riskloom.streaming import incremental
-from riskloom.streaming.arrivals import Arrivals
+from riskloom.streaming.arrivals import Arrivals, side_by_side
 from riskloom.streaming.closing import BROKER_ORDER, TYPED, log_events
 
 ENTITY = {"claim": "user_id", "payment": "user_id", "reading": "device_id"}
@@ -42,7 +42,7 @@ class TouchedScores:
 
     def __init__(self, spark: SparkSession, root: str, output: Callable[[dict[str, DataFrame], int], None], whole: bool = False):
         self.spark, self.root, self.output, self.whole = spark, root, output, whole
-        self.arrivals = Arrivals(spark, root)
+        self.arrivals = Arrivals(spark, root, watermarks=False)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         ids = {kind: tables.EVENT_ID[table] for kind, table in TYPED.items()}
@@ -50,8 +50,7 @@ class TouchedScores:
             self.arrivals.take(batch_id, kinds, ids, BROKER_ORDER)
         scored, held = {}, []
         try:
-            for kind in TYPED:
-                rows = self._touched(kind, batch_id)
+            for kind, rows in zip(TYPED, side_by_side(self._touched, [(kind, batch_id) for kind in TYPED])):
                 if rows is not None:
                     held.append(rows.persist())
                     scored[kind] = self._score(kind, rows, batch_id)
