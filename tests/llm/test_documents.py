@@ -17,7 +17,7 @@ from riskloom.llm import decontaminate, queries
 from riskloom.llm.decontaminate import find_leaks, split_answer
 from riskloom.llm.language import fit_language_model
 from riskloom.llm.licenses import scan_licenses
-from riskloom.llm.ngram_join import ngram_components
+from riskloom.llm.ngram_join import _meeting, ngram_components
 from riskloom.llm.pieces import PieceEncoder, PieceVocabulary, encode_pieces
 from riskloom.llm.quality import fit_quality_model
 from riskloom.llm.token_counts import SPLIT_PATTERN, encode_text, read_ranks, section_token_counts
@@ -74,6 +74,21 @@ def test_near_duplicates_keep_repeated_rows_and_null_ids(spark):
     assert ngram_components(table(spark, [])).count() == 0
 
 
+def test_sets_meet_only_where_enough_is_left_to_link(spark):
+    # Sets of 100 n-grams, each a component of its own, that all have n-gram 7; two have it early in their order.
+    rows = [(7, node, 100, 2 if node in (3, 5) else 20, 0, node) for node in range(300)]
+    placed = spark.createDataFrame(rows, "shingle long, node long, size int, place int, main long, root long")
+    assert [tuple(r) for r in _meeting(placed, 75).collect()] == [(3, 5, 100, 100)]
+
+
+def test_copies_with_many_changes_are_joined_as_by_brute_force(spark):
+    # Made-up copies of one text, changed so much that only some of them link.
+    draw, words = random.Random(5), [f"w{i}" for i in range(60)]
+    texts = [(i, " ".join(f"x{draw.randrange(9)}" if draw.random() < 0.04 else w for w in words)) for i in range(120)]
+    rows = ngram_components(table(spark, texts)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == components(texts)
+
+
 def test_leaks_are_found_and_clean_texts_left_alone(spark):
     items = spark.createDataFrame(
         [(7, "Which alloy melts first in the old furnace? Pewter does."), (8, "Short item here now."), (9, None), (None, "x y")],
