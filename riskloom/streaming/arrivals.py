@@ -17,11 +17,10 @@ import os
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.time import bucket_start, utc_date
-from riskloom.operators.sequences import running_max_before
 from riskloom.session import path_exists
 from riskloom.streaming.incremental import land_typed
 
@@ -82,6 +81,8 @@ class Arrivals:
     def _new(self, kind: str, events: DataFrame, id_col: str, order: Sequence[str], reached: int | None,
              dates: list[dt.date], batch_id: int) -> DataFrame:
         """The events not accepted before, with their watermarks."""
+        if self.watermarks:
+            events = self._with_watermarks(events, order, reached)
         nulls = sum((F.col(c).isNull().cast("int") for c in events.columns), F.lit(0))
         first = events.groupBy(id_col).agg(
             F.min_by(F.struct(*[c for c in events.columns if c != id_col]), F.struct(*order, nulls)).alias("row")
@@ -90,12 +91,26 @@ class Arrivals:
         if known is not None:
             known = known.where(F.col("event_date").isin(dates) & (F.col("batch_id") < batch_id))
             first = first.join(known.select(id_col), id_col, "left_anti")
-        if not self.watermarks:
-            return first
-        peaks = events.groupBy(*order).agg(F.max("event_timestamp").alias("_peak")).withColumn("_all", F.lit(1))
-        peaks = running_max_before(peaks, ["_all"], order, bucket_start(F.col("kafka_timestamp"), "1min"), "_peak", "_before")
-        seen = F.greatest(F.unix_micros("_before"), F.lit(None if reached is None else reached + self.delay).cast("long"))
-        return first.join(peaks.select(*order, F.timestamp_micros(seen - self.delay).alias("watermark")), list(order))
+        return first
+
+    def _with_watermarks(self, events: DataFrame, order: Sequence[str], reached: int | None) -> DataFrame:
+        """Adds the watermark that each event meets.
+
+        A window finds the latest event time among those before it in its minute of arrival; the
+        minutes before count by their own latest time, which takes one small row for each.
+        """
+        events = events.withColumn("_minute", bucket_start(F.col("kafka_timestamp"), "1min"))
+        minutes = events.groupBy("_minute").agg(F.max("event_timestamp").alias("_peak"))
+        earlier = F.max("_peak").over(Window.orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1))
+        within = Window.partitionBy("_minute").orderBy(*order)
+        before = F.max("event_timestamp").over(within.rowsBetween(Window.unboundedPreceding, -1))
+        # Of events that are equal in order, all take what the first of them has before it.
+        equals = within.rangeBetween(Window.currentRow, Window.currentRow)
+        events = events.withColumn("_before", before).withColumn("_before", F.first("_before").over(equals))
+        events = events.join(minutes.select("_minute", earlier.alias("_earlier")), "_minute")
+        seen = F.greatest(F.unix_micros("_before"), F.unix_micros("_earlier"),
+                          F.lit(None if reached is None else reached + self.delay).cast("long"))
+        return events.withColumn("watermark", F.timestamp_micros(seen - self.delay)).drop("_minute", "_before", "_earlier")
 
     def events(self, kind: str, start: int | None = None, end: int | None = None) -> DataFrame | None:
         """Accepted events whose time lies in ``[start, end)``, in microseconds; None if there are none at all."""

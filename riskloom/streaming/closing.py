@@ -58,12 +58,14 @@ TYPED = {"claim": "claim_events", "payment": "payment_events", "reading": "devic
 def log_events(batch: DataFrame, whole: bool = False) -> Iterator[dict[str, DataFrame]]:
     """The valid events of message-log envelopes, by kind; ``whole`` keeps the fields that no score needs.
 
-    All kinds are read off one parsed batch, which is kept until the caller is done with them.
+    All kinds are read off one parsed batch, which is kept until the caller is done with them.  It is
+    complete before any kind is read: executors that start on different kinds at once would each parse it.
     """
     columns = {kind: None if whole else tables.COLUMNS[table] for kind, table in TYPED.items()}
     fields = None if whole else {c for names in columns.values() for c in names}
     parsed = message_log.valid_messages(message_log.parse_messages(batch, fields)).persist()
     try:
+        parsed.count()
         yield {kind: message_log.typed_events(parsed, kind, columns[kind]) for kind in TYPED}
     finally:
         parsed.unpersist()

@@ -73,3 +73,12 @@ def test_all_kinds_are_read_off_one_parsed_batch(spark):
     with closing.log_events(spark.createDataFrame([], schemas.ENVELOPE)) as kinds:
         plans = [df._jdf.queryExecution().withCachedData().toString() for df in kinds.values()]
     assert len(plans) == 3 and all("InMemoryRelation" in plan for plan in plans)
+
+
+def test_a_batch_is_parsed_as_a_whole_before_any_kind_is_read(spark):
+    def stored():
+        return {(i.id(), i.numCachedPartitions() == i.numPartitions()) for i in spark.sparkContext._jsc.sc().getRDDStorageInfo()}
+
+    before = stored()
+    with closing.log_events(tables.read_table(spark, data_dir("sf0.001"), "event_log")):
+        assert [complete for _, complete in stored() - before] == [True]
